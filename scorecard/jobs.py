@@ -261,3 +261,61 @@ def quality_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _card(spark, folder).quality_summary
+
+
+# ---- whole report ----------------------------------------------------------------------
+def monthly_report_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and stores all three facts and five dimensions; returns a manifest of them.
+    The clean cells and the network panel are checkpointed once and shared by every table."""
+    from scorecard.plans import report
+
+    card = _card(spark, folder, materialize=True)
+    paths = report.build_report(card, run_folder(spark, "report"))
+    return report.manifest(spark, paths)
+
+
+def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the report and exports each table as headered CSV; the export is written twice
+    to the same folder to replace it, and the manifest is read from the final CSV files."""
+    from scorecard.plans import report
+
+    card = _card(spark, folder, materialize=True)
+    paths = report.build_report(card, run_folder(spark, "report"))
+    csv_dir = run_folder(spark, "export")
+    report.export_report(spark, paths, csv_dir)
+    exported = report.export_report(spark, paths, csv_dir)
+    return report.manifest(spark, exported, fmt="csv")
+
+
+def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance facts recomputed at every past report date of the history."""
+    from scorecard.plans.backfill import backfill
+    from scorecard.sources.tables import read_tables
+
+    out = f"{run_folder(spark, 'backfill')}/fact_performance_history"
+    return backfill(spark, read_tables(spark, folder), out)
+
+
+# ---- streams ---------------------------------------------------------------------------
+def _landed(folder: str) -> str:
+    # A glob naming exactly the submissions file: the file source reads folders or globs.
+    return f"{folder.rstrip('/')}/submission[s].parquet"
+
+
+def streaming_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the landed extract into the history store and returns the stored history."""
+    from scorecard.streaming import intake
+
+    base = run_folder(spark, "intake")
+    intake.run_intake(spark, _landed(folder), f"{base}/history", f"{base}/checkpoint")
+    return intake.intake_history(spark, f"{base}/history")
+
+
+def streaming_clean_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the landed extract into continuously upserted practice cell totals."""
+    from scorecard.streaming import cell_totals
+
+    base = run_folder(spark, "cell_totals")
+    dictionary = read_table(spark, folder, "measure_dictionary")
+    cell_totals.run_cell_totals(spark, _landed(folder), dictionary, f"{base}/cells", f"{base}/checkpoint")
+    return cell_totals.stored_cells(spark, f"{base}/cells")

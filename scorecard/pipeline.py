@@ -64,11 +64,17 @@ class Scorecard:
         tables: dict[str, DataFrame],
         cfg: SchemeConfig | None = None,
         materialize: bool = False,
+        as_of: int | None = None,
+        cells: DataFrame | None = None,
     ):
+        """``as_of`` restricts the report to periods up to that date (a past report date);
+        ``cells`` supplies already-cleaned practice cells for the full history."""
         self.spark = spark
         self.tables = tables
         self.cfg = cfg or SchemeConfig()
         self.materialize = materialize
+        self.as_of = as_of
+        self._given_cells = cells
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, **kw) -> "Scorecard":
@@ -80,11 +86,14 @@ class Scorecard:
     # ---- submissions -------------------------------------------------------------------
     @cached_property
     def scoped(self) -> DataFrame:
-        """Typed, scoped submission history."""
-        return subs.scope_submissions(self.tables["submissions"], self.cfg)
+        """Typed, scoped submission history (up to ``as_of`` when given)."""
+        df = subs.scope_submissions(self.tables["submissions"], self.cfg)
+        return df if self.as_of is None else df.where(F.col("ach_date") <= self.as_of)
 
     @cached_property
     def report_date(self) -> int:
+        if self.as_of is not None and self._given_cells is not None:
+            return self.as_of
         return subs.report_date_value(self.scoped)
 
     @cached_property
@@ -94,12 +103,15 @@ class Scorecard:
     @cached_property
     def cells(self) -> DataFrame:
         """Clean practice cells: (ach_date, org_code, src_code) -> num, den, pca."""
+        if self._given_cells is not None:
+            cells = self._given_cells
+            return cells if self.as_of is None else cells.where(F.col("ach_date") <= self.as_of)
         return self._keep(subs.pivot_measures(self.counted, self.cfg))
 
     @cached_property
     def periods(self) -> list[int]:
         """Distinct periods with clean cells, newest first (bounded by the ingest allow-list)."""
-        src = self.cells if self.materialize else self.counted
+        src = self.cells if (self.materialize or self._given_cells is not None) else self.counted
         return sorted((r[0] for r in src.select("ach_date").distinct().collect()), reverse=True)
 
     @cached_property
