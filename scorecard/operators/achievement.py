@@ -114,7 +114,8 @@ def projection_audit(
         typed_rules(rules, cfg)
         .where(F.col("fiscal_month") == fiscal_month)
         .select("ind_code", F.col("rule"), F.col("growth").alias("growth_factor"))
-        .distinct()
+        .distinct(),
+        rules,
     )
     trend = trend_projection(cfg, F.lit(months_left))
     return (
@@ -179,7 +180,7 @@ def scheme_thresholds(scheme: DataFrame) -> DataFrame:
 def with_scores(df: DataFrame, scheme: DataFrame) -> DataFrame:
     """Adds thresholds and the share of points for the actual rate (``rate``) and the
     projected rate (``proj``) of each cell."""
-    lims = bounded_broadcast(scheme_thresholds(scheme).select("ind_code", "lt", "ut"))
+    lims = bounded_broadcast(scheme_thresholds(scheme).select("ind_code", "lt", "ut"), scheme)
     return df.join(lims, "ind_code", "left").withColumns(
         {
             "score": threshold_score("rate", "lt", "ut"),

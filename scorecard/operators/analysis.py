@@ -38,7 +38,7 @@ def national_exception_rates(counts: DataFrame) -> DataFrame:
 
 def practice_exception_rates(cells: DataFrame, scheme: DataFrame) -> DataFrame:
     """The three rates pooled from practice cells per (indicator, period)."""
-    codes = bounded_broadcast(indicator_codes(scheme))
+    codes = bounded_broadcast(indicator_codes(scheme), scheme)
     pooled = (
         cells.join(codes, "src_code", "left")
         .groupBy("ind_code", "ach_date")

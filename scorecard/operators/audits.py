@@ -70,8 +70,8 @@ def hierarchy_gaps(networks: DataFrame, org_lookup: DataFrame, as_of: int) -> Da
     same = names.select("sub_area_cd", F.col("_nm").alias("sub_area_nm"), F.lit(True).alias("_same"))
     nets = active_networks(networks, as_of).select("network_cd", "sub_area_cd", "sub_area_nm")
     out = (
-        nets.join(bounded_broadcast(codes), "sub_area_cd", "left")
-        .join(bounded_broadcast(same), ["sub_area_cd", "sub_area_nm"], "left")
+        nets.join(bounded_broadcast(codes, org_lookup), "sub_area_cd", "left")
+        .join(bounded_broadcast(same, org_lookup), ["sub_area_cd", "sub_area_nm"], "left")
         .select(
             "network_cd",
             "sub_area_cd",
@@ -94,13 +94,13 @@ def unknown_field_labels(scoped: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Submitted (code, label) pairs that the dictionary does not list; NULL labels included."""
     known = dictionary.select("src_code", F.col("measure").alias("field_name")).distinct()
     counts = scoped.groupBy("src_code", "field_name").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(bounded_broadcast(known), ["src_code", "field_name"], "left_anti")
+    return counts.join(bounded_broadcast(known, dictionary), ["src_code", "field_name"], "left_anti")
 
 
 def accepted_revisions(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -> DataFrame:
     """Counted-label cells where several accepted rows are summed or rows were set aside."""
     types = tuple(t for t, _ in cfg.measure_columns)
-    labels = bounded_broadcast(measure_lookup(dictionary, types).select("src_code", "field_name").distinct())
+    labels = bounded_broadcast(measure_lookup(dictionary, types).select("src_code", "field_name").distinct(), dictionary)
     keys = ["ach_date", "org_code", "src_code", "field_name"]
     ok = is_accepted(cfg)
     return (
@@ -137,7 +137,7 @@ def projection_rule_coverage(scheme: DataFrame, rules: DataFrame, fiscal_month:
     return (
         scheme.select("ind_code")
         .distinct()
-        .join(bounded_broadcast(per_ind), "ind_code", "left")
+        .join(bounded_broadcast(per_ind, rules), "ind_code", "left")
         .where(F.coalesce(F.col("_usable"), F.lit(0)) == 0)
         .select(
             "ind_code",

@@ -68,7 +68,7 @@ def build_organisation(
     """Active networks x active practices with ancestors. The sub-area name stays the
     network's own text; area and region come from the lookup (NULL when absent)."""
     members = group_members(networks, memberships, as_of)
-    hier = bounded_broadcast(hierarchy_lookup(org_lookup))
+    hier = bounded_broadcast(hierarchy_lookup(org_lookup), org_lookup)
     stamp = latest_start(memberships)
     return members.join(hier, "sub_area_cd", "left").select(
         F.lit(stamp).cast("int").alias("last_update"), *ORGANISATION_COLUMNS[1:]

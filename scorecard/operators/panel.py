@@ -18,17 +18,29 @@ from scorecard.runtime import bounded_broadcast
 PANEL_KEYS = ("ach_date", "network_cd", "ind_code")
 
 
+def _sql_literal(value, type_name: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {type_name})"
+    if type_name == "string":
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST({int(value)} AS {type_name})"
+
+
 def expand_axis(entities: DataFrame, axis: Sequence[tuple], fields: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each entity row once per axis tuple. ``fields`` names and types the tuple members."""
+    """Each entity row once per axis tuple. ``fields`` names and types the tuple members.
+
+    The axis becomes one literal array expression, exploded next to each entity row.
+    """
     if not axis:
         return entities.where(F.lit(False)).select(
             "*", *[F.lit(None).cast(t).alias(n) for n, t in fields]
         )
-    cells = F.array(
-        *[F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in axis]
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{n}', {_sql_literal(v, t)}" for v, (n, t) in zip(row, fields)) + ")"
+        for row in axis
     )
     return (
-        entities.select("*", F.explode(cells).alias("_cell"))
+        entities.select("*", F.explode(F.expr(f"array({structs})")).alias("_cell"))
         .select("*", *[F.col(f"_cell.{n}").alias(n) for n, _ in fields])
         .drop("_cell")
     )
@@ -43,7 +55,7 @@ def labelled_facts(cells: DataFrame, scheme: DataFrame, org: DataFrame) -> DataF
     """Clean practice cells with their indicator code and network, once per organisation row
     of the practice (a practice in two networks counts in both). Practices with no
     organisation row drop out: they belong to no grid."""
-    codes = bounded_broadcast(indicator_codes(scheme))
+    codes = bounded_broadcast(indicator_codes(scheme), scheme)
     members = org.where(F.col("practice_cd").isNotNull()).select("practice_cd", "network_cd")
     return (
         cells.join(codes, "src_code", "left")

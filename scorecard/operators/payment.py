@@ -80,7 +80,8 @@ def with_payouts(df: DataFrame, scheme: DataFrame, cfg: SchemeConfig) -> DataFra
             "ind_code",
             F.col("points").cast("double").alias("_points"),
             F.col("point_value").cast("double").alias("_point_value"),
-        ).distinct()
+        ).distinct(),
+        scheme,
     )
     base = F.col("_points") * F.col("list_adj") * F.col("prev_adj") * F.col("_point_value")
     return (

@@ -70,7 +70,7 @@ def measure_lookup(dictionary: DataFrame, types: tuple[str, ...]) -> DataFrame:
 def classify_measures(df: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -> DataFrame:
     """Rows whose (src_code, field_name) is a counted label, with its measure type."""
     types = tuple(t for t, _ in cfg.measure_columns)
-    lookup = bounded_broadcast(measure_lookup(dictionary, types))
+    lookup = bounded_broadcast(measure_lookup(dictionary, types), dictionary)
     return df.join(lookup, ["src_code", "field_name"], "inner")
 
 

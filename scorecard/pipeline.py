@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,11 @@ class Scorecard:
         return cls(spark, read_tables(spark, folder), cfg, **kw)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+        """Checkpoints a shared intermediate in build mode; otherwise keeps it in executor
+        memory (spilling to disk), since several jobs of one query read it."""
+        if self.materialize:
+            return cut_lineage(df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ---- submissions -------------------------------------------------------------------
     @cached_property
@@ -111,8 +116,7 @@ class Scorecard:
     @cached_property
     def periods(self) -> list[int]:
         """Distinct periods with clean cells, newest first (bounded by the ingest allow-list)."""
-        src = self.cells if (self.materialize or self._given_cells is not None) else self.counted
-        return sorted((r[0] for r in src.select("ach_date").distinct().collect()), reverse=True)
+        return sorted((r[0] for r in self.cells.select("ach_date").distinct().collect()), reverse=True)
 
     @cached_property
     def indicators(self) -> list[str]:
@@ -141,7 +145,8 @@ class Scorecard:
 
     @cached_property
     def group_panel(self) -> DataFrame:
-        return self._keep(panel.group_panel(self.facts, self.organisation, self.periods, self.indicators))
+        built = panel.group_panel(self.facts, self.organisation, self.periods, self.indicators)
+        return cut_lineage(built) if self.materialize else built
 
     @cached_property
     def calendar(self) -> DataFrame:

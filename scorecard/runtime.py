@@ -38,13 +38,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/scorecard/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, source: DataFrame | None = None, max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unhinted, so the
-    join falls back to a shuffle (sort-merge) join instead of shipping it to every executor.
+    ``source`` is the stored table ``df`` is derived from by filters, projections and
+    ``distinct`` (which never add rows); counting it reads Parquet metadata instead of running
+    ``df``'s own plan. The check reads at most ``max_rows + 1`` rows. A larger table is
+    returned unhinted, so the join falls back to a shuffle join instead of shipping it to
+    every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if source is None else source
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
