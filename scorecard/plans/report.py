@@ -20,8 +20,12 @@ REPORT_TABLES = {
     "dim_system_suppliers": "clinical system supplier per practice",
 }
 
-# Tables written in a defined order, and that order.
-ORDERED = {"dim_dates": [F.desc("ach_date")]}
+# Tables written in a defined order: the column they are written newest first by.
+NEWEST_FIRST = {"dim_dates": "ach_date"}
+
+
+def _order(name: str):
+    return [F.desc(NEWEST_FIRST[name])] if name in NEWEST_FIRST else None
 
 
 def report_tables(card: Scorecard) -> dict[str, DataFrame]:
@@ -44,8 +48,8 @@ def build_report(card: Scorecard, out_dir: str) -> dict[str, str]:
     paths = {}
     for name, df in report_tables(card).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        if name in ORDERED:
-            df = df.orderBy(*ORDERED[name]).coalesce(1)
+        if name in NEWEST_FIRST:
+            df = df.orderBy(*_order(name)).coalesce(1)
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
@@ -57,7 +61,7 @@ def export_report(spark: SparkSession, paths: dict[str, str], csv_dir: str) -> d
     out = {}
     for name, path in paths.items():
         target = f"{csv_dir.rstrip('/')}/{name}"
-        files.write_csv(spark.read.parquet(path), target, ORDERED.get(name))
+        files.write_csv(spark.read.parquet(path), target, _order(name))
         out[name] = target
     return out
 
