@@ -50,11 +50,22 @@ def bounded_broadcast(
     every executor.
     """
     probe = df if source is None else source
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if _fits(probe, max_rows):
         return F.broadcast(df)
     return df
 
 
+# (session, plan hash, limit) -> whether a stored table fits; lookups are checked once per session.
+_FITS: dict[tuple[int, int, int], bool] = {}
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a derived table whose row count is bounded by construction.
 

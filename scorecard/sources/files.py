@@ -47,6 +47,13 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     return df.select(*[null_token(F.col(c), null_tokens).alias(c) for c in df.columns])
 
 
+def select_positions(df: DataFrame, positions: dict[int, str]) -> DataFrame:
+    """Picks columns by position (0-based) and renames them, to conform feeds whose headers
+    differ or repeat. Positions are read from the DataFrame's column order."""
+    cols = df.columns
+    return df.select(*[df[cols[i]].alias(name) for i, name in sorted(positions.items())])
+
+
 def read_extract_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Raw submission extracts read as text and matched **by column name**: extra columns are
     ignored and missing ones come back NULL, whatever the column order in each file."""
@@ -56,7 +63,7 @@ def read_extract_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFram
         (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
         for c in EXTRACT_SCHEMA.fieldNames()
     ]
-    return df.select(*cols).withColumn("ach_date", F.try_cast(F.trim("ach_date"), "int"))
+    return df.select(*cols).withColumn("ach_date", F.trim("ach_date").try_cast("int"))
 
 
 def append_submissions(df: DataFrame, history: str) -> None:

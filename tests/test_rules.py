@@ -158,3 +158,23 @@ def test_score_and_payout_example(spark):
         assert (r["payout"] is None) == (pay is None) and (pay is None or r["payout"] == pytest.approx(pay, abs=1e-5))
         assert r["budget"] == pytest.approx(budget, abs=1e-5)
         assert r["band"] == band
+
+
+def test_select_positions_and_csv_by_name(spark, tmp_path):
+    from scorecard.sources import files
+
+    # Made-up extract: columns out of order, one extra, one missing, quotes and commas in text.
+    text = (
+        'ach_date,extra,org_code,src_code,field_name,value,last_submission,comments\r\n'
+        '20231031,x,A1,QX101,"Label, with comma",12,Y,"said ""hi"""\r\n'
+        '20231031,x,A2,QX101,Label,,N,\r\n'
+    )
+    path = tmp_path / "extract.csv"
+    path.write_text(text)
+    df = files.read_extract_csv(spark, str(path))
+    rows = df.orderBy("org_code").collect()
+    assert df.columns == files.EXTRACT_SCHEMA.fieldNames()
+    assert rows[0]["field_name"] == "Label, with comma" and rows[0]["comments"] == 'said "hi"'
+    assert rows[0]["ach_date"] == 20231031 and rows[0]["submit_user_id"] is None
+    picked = files.select_positions(df, {4: "code", 2: "practice"})
+    assert picked.columns == ["practice", "code"]
