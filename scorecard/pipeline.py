@@ -67,15 +67,23 @@ class Scorecard:
         materialize: bool = False,
         as_of: int | None = None,
         cells: DataFrame | None = None,
+        periods: list[int] | None = None,
+        indicators: list[str] | None = None,
     ):
         """``as_of`` restricts the report to periods up to that date (a past report date);
-        ``cells`` supplies already-cleaned practice cells for the full history."""
+        ``cells`` supplies already-cleaned practice cells for the full history; ``periods``
+        (newest first) and ``indicators`` supply axes already read, so they are not read again."""
         self.spark = spark
         self.tables = tables
         self.cfg = cfg or SchemeConfig()
         self.materialize = materialize
         self.as_of = as_of
         self._given_cells = cells
+        # Seed the cached axes (an instance value takes precedence over a cached_property).
+        if periods is not None:
+            self.__dict__["periods"] = sorted((p for p in periods if as_of is None or p <= as_of), reverse=True)
+        if indicators is not None:
+            self.__dict__["indicators"] = sorted(indicators)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, **kw) -> "Scorecard":

@@ -30,11 +30,13 @@ def backfill(
     cfg = cfg or SchemeConfig()
     full = Scorecard(spark, tables, cfg)
     cells = cut_lineage(full.cells)
+    periods = sorted((r[0] for r in cells.select("ach_date").distinct().collect()), reverse=True)
+    indicators = full.indicators
     if dates is None:
-        dates = sorted(r[0] for r in cells.select("ach_date").distinct().collect())
+        dates = sorted(periods)
     for d in dates:
         (
-            Scorecard(spark, tables, cfg, as_of=d, cells=cells)
+            Scorecard(spark, tables, cfg, as_of=d, cells=cells, periods=periods, indicators=indicators)
             .performance.select(F.lit(d).cast("int").alias("as_of"), "*")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

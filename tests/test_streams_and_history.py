@@ -93,3 +93,20 @@ def test_report_export_replaces_previous_files(spark):
     assert [r["ach_date"] for r in dates] == sorted((r["ach_date"] for r in dates), reverse=True)
     text = open(next(os.path.join(f"{out}/csv/fact_practice_counts", n) for n in sorted(os.listdir(f"{out}/csv/fact_practice_counts")) if n.endswith(".csv")), newline="").read()
     assert "\r\n" in text and ("TRUE" in text or "FALSE" in text)
+
+
+def test_backfill_latest_date_equals_current_report(spark):
+    from scorecard.plans.backfill import backfill
+    from scorecard.sources.tables import read_tables
+
+    tables = read_tables(spark, source())
+    current = Scorecard(spark, tables)
+    latest, previous = current.periods[0], current.periods[1]
+    out = backfill(spark, tables, f"{tempfile.mkdtemp(prefix='backfill-')}/facts", dates=[previous, latest])
+    cols = [c for c in out.columns if c != "as_of"]
+    now = out.where(F.col("as_of") == latest).select(*cols)
+    assert_same_rows(rows_of_spark(now), rows_of_spark(current.performance.select(*cols)))
+    # A past report date sees only its own periods and projects from its own latest period.
+    past = out.where(F.col("as_of") == previous)
+    assert past.agg(F.max("ach_date")).first()[0] == previous
+    assert past.where(F.col("proj").isNotNull() & (F.col("ach_date") != previous)).count() == 0
