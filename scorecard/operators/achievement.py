@@ -7,7 +7,7 @@ indicator into one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecard.config import SchemeConfig
@@ -31,13 +31,15 @@ def pooled_rates(panel: DataFrame, keys=("ach_date", "ind_code")) -> DataFrame:
     )
 
 
-def national_rates(panel: DataFrame, calendar: DataFrame, lookback: int) -> DataFrame:
-    """National pooled rate per indicator for each of the last ``lookback`` periods."""
-    recent = broadcast_bounded(calendar.where(F.col("offset") > -lookback).select("ach_date", "offset"), lookback)
-    return (
-        pooled_rates(panel.join(recent, "ach_date", "inner"), ("ach_date", "ind_code", "offset"))
-        .select("ach_date", "ind_code", F.col("offset").cast("int").alias("offset"), "rate")
+def national_rates(panel: DataFrame, calendar: DataFrame, lookback: int, calendar_rows: int) -> DataFrame:
+    """National pooled rate per (report date, period, indicator) for each report date's last
+    ``lookback`` periods. ``calendar_rows`` bounds the calendar, which is broadcast."""
+    recent = broadcast_bounded(
+        calendar.where(F.col("offset") > -lookback).select("as_of", "ach_date", "offset"), calendar_rows
     )
+    return pooled_rates(
+        panel.join(recent, ["as_of", "ach_date"], "inner"), ("as_of", "ach_date", "ind_code", "offset")
+    ).select("as_of", "ach_date", "ind_code", F.col("offset").cast("int").alias("offset"), "rate")
 
 
 def lag_columns(df: DataFrame, keys, value: str, n: int, prefix: str) -> DataFrame:
@@ -65,25 +67,6 @@ def impute_lags(lags: DataFrame, n: int) -> DataFrame:
     return lags.select("*", *filled)
 
 
-def imputation_audit(panel: DataFrame, calendar: DataFrame, cfg: SchemeConfig, indicators: int) -> DataFrame:
-    """Per network and indicator: observed lags m, national lags n and filled lags f.
-    ``indicators`` bounds the national table (one row per indicator)."""
-    n = cfg.lags
-    recent = broadcast_bounded(calendar.where(F.col("offset") > -n).select("ach_date", "offset"), n)
-    rates = group_achievement(panel).join(recent, "ach_date", "inner")
-    lags = lag_columns(rates, ("network_cd", "ind_code"), "rate", n, "m")
-    national = lag_columns(national_rates(panel, calendar, n), ("ind_code",), "rate", n, "n")
-    joined = lags.join(broadcast_bounded(national, indicators), "ind_code", "left")
-    out = impute_lags(joined, n)
-    return out.select(
-        "network_cd",
-        "ind_code",
-        *[f"m{i}" for i in range(n)],
-        *[f"n{i}" for i in range(n)],
-        *[f"f{i}" for i in range(n)],
-    )
-
-
 def typed_rules(projection_rules: DataFrame, cfg: SchemeConfig) -> DataFrame:
     """The projection lookup with its growth factor as a double; null tokens become NULL."""
     growth = null_token("growth", cfg.null_tokens)
@@ -105,44 +88,49 @@ def trend_projection(cfg: SchemeConfig, months_left) -> F.Column:
     return slope / F.lit(float(sum(w))) * months_left + F.col("f0")
 
 
-def projection_audit(
-    imputed: DataFrame, rules: DataFrame, fiscal_month: int, months_left: int, cfg: SchemeConfig
-) -> DataFrame:
-    """Both candidate year-end projections per network and indicator, and the rule that
-    picks one. Capped forms keep NULL; there is no floor."""
-    lookup = bounded_broadcast(
+def rule_lookup(rules: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """(indicator, fiscal month) -> rule and growth factor; copies collapse."""
+    return (
         typed_rules(rules, cfg)
-        .where(F.col("fiscal_month") == fiscal_month)
-        .select("ind_code", F.col("rule"), F.col("growth").alias("growth_factor"))
-        .distinct(),
-        rules,
+        .select("ind_code", "fiscal_month", "rule", F.col("growth").alias("growth_factor"))
+        .distinct()
     )
-    trend = trend_projection(cfg, F.lit(months_left))
+
+
+def with_projections(df: DataFrame, rules: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """Adds both candidate year-end projections from the filled lags f0.. and
+    ``months_to_ye``, with the rule of the row's (indicator, fiscal month). Capped forms keep
+    NULL; there is no floor."""
+    lookup = bounded_broadcast(rule_lookup(rules, cfg), rules)
+    trend = trend_projection(cfg, F.col("months_to_ye"))
     return (
-        imputed.join(lookup, "ind_code", "left")
-        .select(
-            "network_cd",
-            "ind_code",
-            F.lit(fiscal_month).cast("int").alias("fiscal_month"),
-            trend.alias("trend"),
-            "growth_factor",
-            (F.col("f0") * F.col("growth_factor")).alias("growth"),
-            "rule",
-        )
-        .select(
-            "network_cd",
-            "ind_code",
-            "fiscal_month",
-            "trend",
-            cap("trend").alias("trend_capped"),
-            "growth_factor",
-            "growth",
-            cap("growth").alias("growth_capped"),
-            "rule",
-        )
+        df.join(lookup, ["ind_code", "fiscal_month"], "left")
+        .withColumns({"trend": trend, "growth": F.col("f0") * F.col("growth_factor")})
+        .withColumns({"trend_capped": cap("trend"), "growth_capped": cap("growth")})
     )
 
 
+AUDIT_PROJECTION_COLUMNS = (
+    "fiscal_month",
+    "trend",
+    "trend_capped",
+    "growth_factor",
+    "growth",
+    "growth_capped",
+    "rule",
+)
+
+
+def projection_audit(
+    imputed: DataFrame, rules: DataFrame, fiscal_month: int, months_left: int, cfg: SchemeConfig
+) -> DataFrame:
+    """Both candidate projections per network and indicator for one report month."""
+    df = imputed.withColumns(
+        {"fiscal_month": F.lit(fiscal_month).cast("int"), "months_to_ye": F.lit(months_left).cast("int")}
+    )
+    return with_projections(df, rules, cfg).select("network_cd", "ind_code", *AUDIT_PROJECTION_COLUMNS)
+
+
 def chosen_projection(audit: DataFrame, cfg: SchemeConfig) -> DataFrame:
     """The rule's projection, capped and uncapped; no rule gives NULL."""
     rule = F.col("rule")
@@ -153,17 +141,44 @@ def chosen_projection(audit: DataFrame, cfg: SchemeConfig) -> DataFrame:
     return audit.select("network_cd", "ind_code", proj.alias("proj"), raw.alias("proj_uncapped"))
 
 
-def year_end_projection(panel: DataFrame, audit: DataFrame, report_period: int, cfg: SchemeConfig) -> DataFrame:
-    """Projection and projected counts per network cell; only the latest period gets one."""
-    chosen = chosen_projection(audit, cfg).withColumn("ach_date", F.lit(report_period).cast("int"))
-    raw = F.col("proj_uncapped")
-    has = raw.isNotNull() & F.col("den").isNotNull()
-    return panel.join(chosen, list(PANEL_KEYS), "left").select(
-        *PANEL_KEYS,
-        "proj",
-        "proj_uncapped",
-        F.when(has, F.col("den") * raw).alias("num_proj"),
-        F.when(has, F.col("den")).alias("den_proj"),
+def project_panel(
+    panel: DataFrame,
+    calendar: DataFrame,
+    rules: DataFrame,
+    cfg: SchemeConfig,
+    calendar_rows: int,
+    national_rows: int,
+) -> DataFrame:
+    """Every panel cell with its rate and calendar position, and -- on the latest period of
+    each report date -- the observed, national and filled lags, both candidate projections,
+    the chosen projection and the projected counts.
+
+    The lags come from one window partitioned by (report date, network, indicator): a
+    partition holds one row per period, and no aggregate has to be joined back. National
+    lags have one row per (report date, indicator) and are broadcast.
+    """
+    n = cfg.lags
+    cal = broadcast_bounded(calendar, calendar_rows)
+    rated = panel.join(cal, ["as_of", "ach_date"], "inner").withColumn("rate", achievement_rate("num", "den"))
+    w = Window.partitionBy("as_of", "network_cd", "ind_code")
+    lagged = rated.withColumns(
+        {f"m{i}": F.max(F.when(F.col("offset") == -i, F.col("rate"))).over(w) for i in range(n)}
+    )
+    national = lag_columns(
+        national_rates(panel, calendar, n, calendar_rows), ("as_of", "ind_code"), "rate", n, "n"
+    )
+    filled = impute_lags(lagged.join(broadcast_bounded(national, national_rows), ["as_of", "ind_code"], "left"), n)
+    projected = with_projections(filled, rules, cfg)
+    latest = F.col("offset") == 0
+    rule = F.col("rule")
+    chosen = F.when(rule == cfg.growth_rule, F.col("growth_capped")).when(rule == cfg.trend_rule, F.col("trend_capped"))
+    chosen_raw = F.when(rule == cfg.growth_rule, F.col("growth")).when(rule == cfg.trend_rule, F.col("trend"))
+    out = projected.withColumns(
+        {"proj": F.when(latest, chosen), "proj_uncapped": F.when(latest, chosen_raw)}
+    )
+    has = F.col("proj_uncapped").isNotNull() & F.col("den").isNotNull()
+    return out.withColumns(
+        {"num_proj": F.when(has, F.col("den") * F.col("proj_uncapped")), "den_proj": F.when(has, F.col("den"))}
     )
 
 

@@ -11,35 +11,34 @@ from scorecard.operators.panel import PANEL_KEYS
 from scorecard.runtime import bounded_broadcast, broadcast_bounded
 
 
-def network_lists(list_rows: DataFrame) -> DataFrame:
-    """Registered list per network: the sum over its list rows, NULL when all are NULL.
-    Repeated list rows count each time."""
-    return list_rows.groupBy("network_cd").agg(F.sum("list_size").cast("long").alias("network_list"))
-
-
-def mean_list(lists: DataFrame) -> float | None:
-    """Mean network list over networks with a known total (a single aggregate value)."""
-    return lists.agg(F.avg("network_list").alias("v")).first()["v"]
-
-
-def group_sizes(list_rows: DataFrame) -> DataFrame:
-    """Per network: its list and the mean list over networks, the same on every row."""
-    lists = network_lists(list_rows)
-    return lists.withColumn("mean_list", F.lit(mean_list(lists)).cast("double"))
+def group_sizes(members: DataFrame, list_sizes: DataFrame, dates: int) -> DataFrame:
+    """Per (report date, network): its list -- the sum over its members' list size rows (any
+    sex or age, repeats counted), NULL when none is known -- and the mean list over the
+    networks of that date with a known list. ``dates`` bounds the per-date means, which are
+    broadcast back."""
+    sizes = list_sizes.select("practice_cd", F.col("patients").cast("long").alias("list_size"))
+    lists = (
+        members.join(sizes, "practice_cd", "left")
+        .groupBy("as_of", "network_cd")
+        .agg(F.sum("list_size").cast("long").alias("network_list"))
+    )
+    means = lists.groupBy("as_of").agg(F.avg("network_list").alias("mean_list"))
+    return lists.join(broadcast_bounded(means, dates), "as_of", "left")
 
 
 def list_adjustment(sizes: DataFrame) -> DataFrame:
     """Network list relative to the mean; 0 unless both are above 0."""
-    return sizes.select("network_cd", positive_ratio("network_list", "mean_list", 0.0).alias("list_adj"))
+    keys = [c for c in ("as_of", "network_cd") if c in sizes.columns]
+    return sizes.select(*keys, positive_ratio("network_list", "mean_list", 0.0).alias("list_adj"))
 
 
 def national_prevalence(panel: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pooled den over pooled network list per (period, indicator), over networks whose den
-    is not NULL (a zero den counts as submitted)."""
+    """Pooled den over pooled network list per (report date, period, indicator), over networks
+    whose den is not NULL (a zero den counts as submitted)."""
     return (
         panel.where(F.col("den").isNotNull())
-        .join(sizes.select("network_cd", "network_list"), "network_cd", "left")
-        .groupBy("ach_date", "ind_code")
+        .join(sizes.select("as_of", "network_cd", "network_list"), ["as_of", "network_cd"], "left")
+        .groupBy("as_of", "ach_date", "ind_code")
         .agg(F.sum("den").alias("prev_num"), F.sum("network_list").cast("long").alias("prev_den"))
         .withColumn("national_prev", ratio("prev_num", "prev_den"))
     )
@@ -49,16 +48,16 @@ def with_adjustments(cells: DataFrame, sizes: DataFrame, prevalence: DataFrame,
     """Adds network_list, mean_list, network and national prevalence and both adjustment
     factors. Cells whose (period, indicator) has no national prevalence are dropped.
 
-    National prevalence has one row per (period, indicator), at most ``axis_cells`` rows, and
-    is broadcast; the per-network sizes grow with the organisation and are left to the planner.
+    National prevalence has one row per (report date, period, indicator), at most
+    ``axis_cells`` rows, and is broadcast; the per-network sizes grow with the organisation and are left to the planner.
     """
-    nat = broadcast_bounded(prevalence.select("ach_date", "ind_code", "national_prev"), axis_cells)
-    net = sizes.select("network_cd", "network_list", "mean_list")
+    nat = broadcast_bounded(prevalence.select("as_of", "ach_date", "ind_code", "national_prev"), axis_cells)
+    net = sizes.select("as_of", "network_cd", "network_list", "mean_list")
     den, lst, nprev = F.col("den"), F.col("network_list"), F.col("national_prev")
     network_prev = F.when((den > 0) & (lst > 0), den / lst).otherwise(nprev)
     return (
-        cells.join(nat, ["ach_date", "ind_code"], "inner")
-        .join(net, "network_cd", "left")
+        cells.join(nat, ["as_of", "ach_date", "ind_code"], "inner")
+        .join(net, ["as_of", "network_cd"], "left")
         .withColumn("network_prev", network_prev)
         .withColumns(
             {

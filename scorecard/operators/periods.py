@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecard.functions import (
@@ -56,3 +58,23 @@ def calendar(periods: DataFrame, start_month: int = 4) -> DataFrame:
 def latest_periods(df: DataFrame, n: int) -> DataFrame:
     """The top ``n`` distinct periods, newest first (planned as a top-k)."""
     return df.select("ach_date").distinct().orderBy(F.desc("ach_date")).limit(n)
+
+
+def calendar_as_of(spark: SparkSession, dates: Sequence[int], periods: Sequence[int], start_month: int = 4) -> DataFrame:
+    """For each report date ``as_of``: its periods (those up to it) with offset, fiscal month
+    and months left. The window is partitioned by report date and sees at most one row per
+    period."""
+    listed = ", ".join(str(int(p)) for p in periods) or "CAST(NULL AS INT)"
+    base = spark.createDataFrame([(int(d),) for d in dates], "as_of int")
+    pairs = base.select(
+        "as_of", F.explode(F.expr(f"filter(array({listed}), p -> p <= as_of)")).alias("ach_date")
+    ).withColumn("ach_date", F.col("ach_date").cast("int"))
+    w = Window.partitionBy("as_of").orderBy(F.desc("ach_date"))
+    p = F.col("ach_date")
+    return pairs.select(
+        "as_of",
+        "ach_date",
+        (F.lit(1) - F.row_number().over(w)).cast("int").alias("offset"),
+        fiscal_month(p, start_month).alias("fiscal_month"),
+        months_to_year_end(p, start_month).alias("months_to_ye"),
+    )

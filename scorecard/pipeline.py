@@ -8,6 +8,7 @@ axes of the dense grids, which are read once as plain Python values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -65,25 +66,15 @@ class Scorecard:
         tables: dict[str, DataFrame],
         cfg: SchemeConfig | None = None,
         materialize: bool = False,
-        as_of: int | None = None,
-        cells: DataFrame | None = None,
-        periods: list[int] | None = None,
-        indicators: list[str] | None = None,
+        report_dates: Sequence[int] | None = None,
     ):
-        """``as_of`` restricts the report to periods up to that date (a past report date);
-        ``cells`` supplies already-cleaned practice cells for the full history; ``periods``
-        (newest first) and ``indicators`` supply axes already read, so they are not read again."""
+        """``report_dates`` lists past report dates to compute the network-level report for,
+        all in one plan keyed by ``as_of``; by default there is one, the current report date."""
         self.spark = spark
         self.tables = tables
         self.cfg = cfg or SchemeConfig()
         self.materialize = materialize
-        self.as_of = as_of
-        self._given_cells = cells
-        # Seed the cached axes (an instance value takes precedence over a cached_property).
-        if periods is not None:
-            self.__dict__["periods"] = sorted((p for p in periods if as_of is None or p <= as_of), reverse=True)
-        if indicators is not None:
-            self.__dict__["indicators"] = sorted(indicators)
+        self._report_dates = None if report_dates is None else sorted(int(d) for d in report_dates)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, **kw) -> "Scorecard":
@@ -99,16 +90,18 @@ class Scorecard:
     # ---- submissions -------------------------------------------------------------------
     @cached_property
     def scoped(self) -> DataFrame:
-        """Typed, scoped submission history (up to ``as_of`` when given)."""
-        df = subs.scope_submissions(self.tables["submissions"], self.cfg)
-        return df if self.as_of is None else df.where(F.col("ach_date") <= self.as_of)
+        """Typed, scoped submission history."""
+        return subs.scope_submissions(self.tables["submissions"], self.cfg)
 
     @cached_property
     def report_date(self) -> int:
-        if self.as_of is not None and self._given_cells is not None:
-            return self.as_of
         return subs.report_date_value(self.scoped)
 
+    @cached_property
+    def report_dates(self) -> list[int]:
+        """Report dates of the network-level report (oldest first)."""
+        return self._report_dates if self._report_dates is not None else [self.report_date]
+
     @cached_property
     def counted(self) -> DataFrame:
         return subs.counted_rows(self.scoped, self.tables["measure_dictionary"], self.cfg)
@@ -116,9 +109,6 @@ class Scorecard:
     @cached_property
     def cells(self) -> DataFrame:
         """Clean practice cells: (ach_date, org_code, src_code) -> num, den, pca."""
-        if self._given_cells is not None:
-            cells = self._given_cells
-            return cells if self.as_of is None else cells.where(F.col("ach_date") <= self.as_of)
         return self._keep(subs.pivot_measures(self.counted, self.cfg))
 
     @cached_property
@@ -151,114 +141,138 @@ class Scorecard:
     def unit_facts(self) -> DataFrame:
         return panel.unit_facts(self.facts, self.organisation, self.periods, self.indicators)
 
+    # ---- network-level report, keyed by report date ------------------------------------
     @cached_property
-    def group_panel(self) -> DataFrame:
-        built = panel.group_panel(self.facts, self.organisation, self.periods, self.indicators)
+    def members(self) -> DataFrame:
+        """(as_of, sub_area_cd, network_cd, practice_cd): the organisation on each report date."""
+        t = self.tables
+        return panel.members_as_of(t["networks"], t["memberships"], self.report_dates)
+
+    @cached_property
+    def panel_by_date(self) -> DataFrame:
+        """Dense network panel of each report date over the periods up to it."""
+        rows = panel.organisation_rows(self.members, self.tables["org_lookup"])
+        facts = panel.facts_as_of(self.cells, self.tables["scheme_rules"], rows)
+        built = panel.group_panel_as_of(facts, rows, self.periods, self.indicators)
         return cut_lineage(built) if self.materialize else built
 
+    @cached_property
+    def calendar_by_date(self) -> DataFrame:
+        return periods.calendar_as_of(self.spark, self.report_dates, self.periods, self.cfg.fiscal_start_month)
+
+    @property
+    def _calendar_rows(self) -> int:
+        return len(self.report_dates) * max(len(self.periods), 1)
+
+    @cached_property
+    def projected(self) -> DataFrame:
+        """Panel cells with rates, lags, imputation and year-end projections."""
+        return achievement.project_panel(
+            self.panel_by_date,
+            self.calendar_by_date,
+            self.tables["projection_rules"],
+            self.cfg,
+            self._calendar_rows,
+            len(self.report_dates) * max(len(self.indicators), 1),
+        )
+
+    @cached_property
+    def scored_by_date(self) -> DataFrame:
+        df = self.projected.withColumn("fiscal_year", fiscal_year("ach_date", self.cfg.fiscal_start_month))
+        return achievement.with_scores(df, self.tables["scheme_rules"])
+
+    @cached_property
+    def sizes_by_date(self) -> DataFrame:
+        return payment.group_sizes(self.members, self.tables["list_sizes"], len(self.report_dates))
+
+    @cached_property
+    def prevalence_by_date(self) -> DataFrame:
+        return payment.national_prevalence(self.panel_by_date, self.sizes_by_date)
+
+    @cached_property
+    def performance_by_date(self) -> DataFrame:
+        """The flagship fact table for every report date, with its ``as_of``."""
+        adjusted = payment.with_adjustments(
+            self.scored_by_date,
+            self.sizes_by_date,
+            self.prevalence_by_date,
+            self._calendar_rows * max(len(self.indicators), 1),
+        )
+        return payment.with_payouts(adjusted, self.tables["scheme_rules"], self.cfg).select(
+            "as_of", *PERFORMANCE_COLUMNS
+        )
+
+    # ---- products of the current report (one report date) ------------------------------
+    @cached_property
+    def group_panel(self) -> DataFrame:
+        return self.panel_by_date.drop("as_of")
+
     @cached_property
     def calendar(self) -> DataFrame:
-        """Calendar of the panel's periods, built from the period axis (at most a few dozen rows)."""
-        rows = self.spark.createDataFrame([(p,) for p in self.periods], "ach_date int")
-        return periods.calendar(rows, self.cfg.fiscal_start_month)
+        return self.calendar_by_date.drop("as_of")
 
     @cached_property
     def date_dimension(self) -> DataFrame:
         """Calendar of the periods present in the network panel."""
         return periods.calendar(self.group_panel.select("ach_date"), self.cfg.fiscal_start_month)
 
-    # ---- achievement and projection ----------------------------------------------------
     @cached_property
     def group_achievement(self) -> DataFrame:
         return achievement.group_achievement(self.group_panel)
 
     @cached_property
     def national_rates(self) -> DataFrame:
-        return achievement.national_rates(self.group_panel, self.calendar, self.cfg.lags)
+        return achievement.national_rates(
+            self.panel_by_date, self.calendar_by_date, self.cfg.lags, self._calendar_rows
+        ).drop("as_of")
 
     @cached_property
     def national_rate_trend(self) -> DataFrame:
         return achievement.pooled_rates(self.group_panel)
 
     @cached_property
-    def imputation_audit(self) -> DataFrame:
-        return achievement.imputation_audit(self.group_panel, self.calendar, self.cfg, len(self.indicators))
+    def _latest(self) -> DataFrame:
+        return self.projected.where(F.col("offset") == 0)
 
     @cached_property
-    def report_month(self) -> tuple[int | None, int | None]:
-        """(fiscal month, months to year end) of the latest panel period."""
-        if not self.periods:
-            return None, None
-        row = self.calendar.where(F.col("offset") == 0).first()
-        return row["fiscal_month"], row["months_to_ye"]
+    def imputation_audit(self) -> DataFrame:
+        n = self.cfg.lags
+        return self._latest.select(
+            "network_cd", "ind_code", *[f"{p}{i}" for p in ("m", "n", "f") for i in range(n)]
+        )
 
     @cached_property
     def projection_audit(self) -> DataFrame:
-        fm, left = self.report_month
-        return achievement.projection_audit(
-            self.imputation_audit, self.tables["projection_rules"], fm, left, self.cfg
-        )
+        return self._latest.select("network_cd", "ind_code", *achievement.AUDIT_PROJECTION_COLUMNS)
 
     @cached_property
     def year_end_projection(self) -> DataFrame:
-        latest = self.periods[0] if self.periods else None
-        return achievement.year_end_projection(self.group_panel, self.projection_audit, latest, self.cfg)
-
-    @cached_property
-    def scored(self) -> DataFrame:
-        """Panel cells with rate, projection, projected counts, fiscal year and scores, carried
-        forward in one frame (no self-joins)."""
-        latest = self.periods[0] if self.periods else None
-        chosen = achievement.chosen_projection(self.projection_audit, self.cfg).withColumn(
-            "ach_date", F.lit(latest).cast("int")
-        )
-        raw = F.col("proj_uncapped")
-        has = raw.isNotNull() & F.col("den").isNotNull()
-        df = self.group_panel.select(
-            *PANEL_KEYS, "num", "den", "pca", achievement.achievement_rate("num", "den").alias("rate")
-        )
-        df = df.join(chosen, list(PANEL_KEYS), "left").withColumns(
-            {
-                "num_proj": F.when(has, F.col("den") * raw),
-                "den_proj": F.when(has, F.col("den")),
-                "fiscal_year": fiscal_year("ach_date", self.cfg.fiscal_start_month),
-            }
-        )
-        return achievement.with_scores(df, self.tables["scheme_rules"])
+        return self.projected.select(*PANEL_KEYS, "proj", "proj_uncapped", "num_proj", "den_proj")
 
     @cached_property
     def threshold_scores(self) -> DataFrame:
-        return self.scored.select(*PANEL_KEYS, "fiscal_year", "lt", "ut", "score", "score_proj")
+        return self.scored_by_date.select(*PANEL_KEYS, "fiscal_year", "lt", "ut", "score", "score_proj")
 
-    # ---- payment -----------------------------------------------------------------------
     @cached_property
     def group_sizes(self) -> DataFrame:
-        return payment.group_sizes(self.list_rows)
+        return self.sizes_by_date.drop("as_of")
 
     @cached_property
     def national_prevalence(self) -> DataFrame:
-        return payment.national_prevalence(self.group_panel, self.group_sizes)
+        return self.prevalence_by_date.drop("as_of")
 
     @cached_property
     def list_adjustment(self) -> DataFrame:
         return payment.list_adjustment(self.group_sizes)
 
-    @cached_property
-    def adjusted(self) -> DataFrame:
-        return payment.with_adjustments(
-            self.scored, self.group_sizes, self.national_prevalence, len(self.periods) * len(self.indicators)
-        )
-
     @cached_property
     def prevalence_adjustment(self) -> DataFrame:
-        return self.adjusted.select(*PANEL_KEYS, "network_prev", "national_prev", "prev_adj")
+        return self.performance_by_date.select(*PANEL_KEYS, "network_prev", "national_prev", "prev_adj")
 
     @cached_property
     def performance(self) -> DataFrame:
         """The flagship fact table: every column of the network cell's scorecard."""
-        return payment.with_payouts(self.adjusted, self.tables["scheme_rules"], self.cfg).select(
-            *PERFORMANCE_COLUMNS
-        )
+        return self.performance_by_date.select(*PERFORMANCE_COLUMNS)
 
     @cached_property
     def payouts(self) -> DataFrame:

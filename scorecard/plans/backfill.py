@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorecard.config import SchemeConfig
 from scorecard.pipeline import Scorecard
-from scorecard.runtime import cut_lineage
 
 
 def backfill(
@@ -19,28 +17,22 @@ def backfill(
     dates: Sequence[int] | None = None,
     cfg: SchemeConfig | None = None,
 ) -> DataFrame:
-    """Writes the performance facts for each past report date into one table partitioned by
-    ``as_of`` and returns it read back.
+    """Writes the performance facts for each past report date (by default every period of
+    the clean history) into one table partitioned by ``as_of`` and returns it read back.
 
-    The raw extract is cleaned once; the clean cells are checkpointed and every as-of report
-    reads them restricted to its own periods, with the organisation valid on that date and
-    projections from its own last periods. Each date is written by its own job into its own
-    partition, so a failure costs one date and a rerun replaces only the dates it recomputes.
+    All dates are one plan keyed by ``as_of``: the raw extract is cleaned once (and
+    checkpointed), each clean cell joins the organisation of every report date on or after
+    its period, and each date's rows see only its own periods, its own organisation and
+    projections from its own latest periods. A rerun replaces the dates it recomputes.
     """
     cfg = cfg or SchemeConfig()
-    full = Scorecard(spark, tables, cfg)
-    cells = cut_lineage(full.cells)
-    periods = sorted((r[0] for r in cells.select("ach_date").distinct().collect()), reverse=True)
-    indicators = full.indicators
     if dates is None:
-        dates = sorted(periods)
-    for d in dates:
-        (
-            Scorecard(spark, tables, cfg, as_of=d, cells=cells, periods=periods, indicators=indicators)
-            .performance.select(F.lit(d).cast("int").alias("as_of"), "*")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("as_of")
-            .parquet(out_path)
-        )
+        dates = Scorecard(spark, tables, cfg, materialize=True).periods
+    card = Scorecard(spark, tables, cfg, materialize=True, report_dates=dates)
+    (
+        card.performance_by_date.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("as_of")
+        .parquet(out_path)
+    )
     return spark.read.parquet(out_path)

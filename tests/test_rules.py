@@ -123,17 +123,20 @@ def test_score_and_payout_example(spark):
     # One period and indicator: thresholds 0.6 and 0.8, 10 points at 100 each; C did not submit.
     panel = spark.createDataFrame(
         [
-            (20231031, "A", "I", 75.0, 100.0),
-            (20231031, "B", "I", 660.0, 600.0),
-            (20231031, "C", "I", None, None),
-            (20231031, "D", "I", 0.0, 0.0),
+            (20231031, 20231031, "A", "I", 75.0, 100.0),
+            (20231031, 20231031, "B", "I", 660.0, 600.0),
+            (20231031, 20231031, "C", "I", None, None),
+            (20231031, 20231031, "D", "I", 0.0, 0.0),
         ],
-        "ach_date int, network_cd string, ind_code string, num double, den double",
+        "as_of int, ach_date int, network_cd string, ind_code string, num double, den double",
     )
-    lists = spark.createDataFrame(
-        [("A", 10000), ("B", 30000), ("C", 20000), ("D", 20000)], "network_cd string, list_size long"
+    members = spark.createDataFrame(
+        [(20231031, n, f"P{n}") for n in "ABCD"], "as_of int, network_cd string, practice_cd string"
     )
-    sizes = payment.group_sizes(lists)
+    list_sizes = spark.createDataFrame(
+        [("PA", 10000), ("PB", 30000), ("PC", 20000), ("PD", 20000)], "practice_cd string, patients long"
+    )
+    sizes = payment.group_sizes(members, list_sizes, 1)
     prevalence = payment.national_prevalence(panel, sizes)
     scheme = spark.createDataFrame(
         [("I", 0.6, 0.8, 10, 100)], "ind_code string, lower double, upper double, points int, point_value int"
