@@ -3,6 +3,7 @@
 from scorecard.functions.calendar import (
     fiscal_month,
     fiscal_year,
+    fiscal_year_end,
     int_to_date,
     month_label,
     months_to_year_end,
@@ -27,6 +28,7 @@ __all__ = [
     "cap",
     "fiscal_month",
     "fiscal_year",
+    "fiscal_year_end",
     "flag_or_number",
     "int_to_date",
     "month_label",

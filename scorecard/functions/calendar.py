@@ -49,3 +49,13 @@ def year_month_label(period: Column | str) -> Column:
 def month_label(period: Column | str) -> Column:
     """Upper-case English three-letter month name, e.g. ``OCT``."""
     return F.upper(F.date_format(int_to_date(period), "MMM"))
+
+
+def fiscal_year_end(period: Column | str, start_month: int = 4) -> Column:
+    """Last month end (``yyyymmdd``) of the fiscal year that contains ``period``."""
+    p = _col(period)
+    year = (p / 10000).cast("int")
+    month = ((p % 10000) / 100).cast("int")
+    first = F.when(month >= start_month, year).otherwise(year - 1)
+    end = F.last_day(F.add_months(F.make_date(first, F.lit(start_month), F.lit(1)), 11))
+    return F.date_format(end, "yyyyMMdd").cast("int")

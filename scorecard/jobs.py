@@ -319,3 +319,20 @@ def streaming_clean_measures(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = read_table(spark, folder, "measure_dictionary")
     cell_totals.run_cell_totals(spark, _landed(folder), dictionary, f"{base}/cells", f"{base}/checkpoint")
     return cell_totals.stored_cells(spark, f"{base}/cells")
+
+
+# ---- analyses over the report ----------------------------------------------------------
+def projection_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each past report date's year-end projection came to the rate reached."""
+    from scorecard.sources.tables import read_tables
+
+    tables = read_tables(spark, folder)
+    current = Scorecard(spark, tables, materialize=True)
+    history = Scorecard(spark, tables, materialize=True, report_dates=current.periods)
+    return analysis.projection_backtest(history.projected, current.group_achievement)
+
+
+def supplier_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality flags of the latest periods per clinical system supplier."""
+    card = _card(spark, folder)
+    return analysis.supplier_quality_summary(card.quality_facts, card.tables["system_suppliers"])

@@ -94,3 +94,61 @@ def growth_factor_calibration(trend: DataFrame, year_start: int, year_end: int,
         "fiscal_month",
         F.when(F.col("rate") != 0, F.col("_close") / F.col("rate")).alias("factor"),
     )
+
+
+def projection_backtest(projected: DataFrame, actual: DataFrame, start_month: int = 4) -> DataFrame:
+    """Each report date's projected year-end rate per network and indicator against the rate
+    the network actually reached in the last period of that fiscal year.
+
+    ``projected`` holds the report-date-keyed projection (rows at offset 0 carry it);
+    ``actual`` holds (ach_date, network_cd, ind_code, rate) over the whole history. Report
+    dates whose year end is not yet in the history have no row.
+    """
+    from scorecard.functions import fiscal_year, fiscal_year_end
+
+    made = projected.where(F.col("offset") == 0).select(
+        "as_of",
+        fiscal_year("as_of", start_month).alias("fiscal_year"),
+        fiscal_year_end("as_of", start_month).alias("year_end"),
+        "network_cd",
+        "ind_code",
+        "rule",
+        "proj",
+        "proj_uncapped",
+    )
+    reached = actual.select(
+        F.col("ach_date").alias("year_end"), "network_cd", "ind_code", F.col("rate").alias("actual")
+    )
+    return made.join(reached, ["year_end", "network_cd", "ind_code"], "inner").select(
+        "as_of",
+        "fiscal_year",
+        "year_end",
+        "network_cd",
+        "ind_code",
+        "rule",
+        "proj",
+        "actual",
+        (F.col("proj") - F.col("actual")).alias("error"),
+    )
+
+
+def supplier_quality_summary(quality: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Quality flags per (period, clinical system supplier, indicator): practices, rows and
+    the rows without a numerator, without a denominator or with a zero denominator."""
+    systems = suppliers.select("practice_cd", "supplier_nm").distinct()
+
+    def count_true(c):
+        return F.count(F.when(F.col(c), F.lit(1))).alias(c)
+
+    return (
+        quality.where(F.col("practice_cd").isNotNull())
+        .join(systems, "practice_cd", "left")
+        .groupBy("ach_date", "supplier_nm", "ind_code")
+        .agg(
+            F.count_distinct("practice_cd").alias("practices"),
+            F.count(F.lit(1)).alias("rows"),
+            count_true("num_null"),
+            count_true("den_null"),
+            count_true("den_zero"),
+        )
+    )

@@ -110,3 +110,29 @@ def test_backfill_latest_date_equals_current_report(spark):
     past = out.where(F.col("as_of") == previous)
     assert past.agg(F.max("ach_date")).first()[0] == previous
     assert past.where(F.col("proj").isNotNull() & (F.col("ach_date") != previous)).count() == 0
+
+
+def test_projection_backtest_agrees_with_backfill_and_actual_rates(spark):
+    from scorecard.operators import analysis
+    from scorecard.sources.tables import read_tables
+
+    tables = read_tables(spark, source())
+    current = Scorecard(spark, tables)
+    past = [p for p in current.periods if p <= 20230331][:3]
+    history = Scorecard(spark, tables, report_dates=past)
+    test = analysis.projection_backtest(history.projected, current.group_achievement).collect()
+    assert test, "dates before the closed year end must have rows"
+    proj = {
+        (r["as_of"], r["network_cd"], r["ind_code"]): r["proj"]
+        for r in history.performance_by_date.where(F.col("ach_date") == F.col("as_of")).collect()
+    }
+    actual = {
+        (r["network_cd"], r["ind_code"]): r["rate"]
+        for r in current.group_achievement.where(F.col("ach_date") == 20230331).collect()
+    }
+    for r in test:
+        assert r["year_end"] == 20230331 and r["fiscal_year"] == "22/23"
+        assert r["proj"] == proj[(r["as_of"], r["network_cd"], r["ind_code"])]
+        assert r["actual"] == actual[(r["network_cd"], r["ind_code"])]
+        if r["proj"] is not None and r["actual"] is not None:
+            assert abs(r["error"] - (r["proj"] - r["actual"])) < 1e-12
