@@ -50,12 +50,11 @@ def upsert_cells(changed: DataFrame, table: str, buckets: int) -> None:
         old = stored.where(cond).select(*CELL_COLUMNS, BUCKET)
         keys = [old[k].eqNullSafe(changed[k]) for k in CELL_KEYS]
         kept = old.join(changed, reduce(lambda a, b: a & b, keys), "left_anti")
-        merged = kept.unionByName(changed)
+        # The partitions being replaced are also being read: materialise first in the shared
+        # checkpoint folder so the overwrite never reads what it deletes.
+        merged = kept.unionByName(changed).checkpoint(eager=True)
     else:
         merged = changed
-    # The partitions being replaced are also being read: materialise first in the shared
-    # checkpoint folder so the overwrite never reads what it deletes.
-    merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
