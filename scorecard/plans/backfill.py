@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorecard.config import SchemeConfig
 from scorecard.pipeline import Scorecard
+from scorecard.sources.files import by_partition
 
 
 def backfill(
@@ -30,7 +31,8 @@ def backfill(
         dates = Scorecard(spark, tables, cfg, materialize=True).periods
     card = Scorecard(spark, tables, cfg, materialize=True, report_dates=dates)
     (
-        card.performance_by_date.write.mode("overwrite")
+        by_partition(card.performance_by_date, "as_of")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")
         .parquet(out_path)

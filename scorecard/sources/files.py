@@ -66,10 +66,19 @@ def read_extract_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     return df.select(*cols).withColumn("ach_date", F.trim("ach_date").try_cast("int"))
 
 
+def by_partition(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows grouped for a write partitioned by ``cols``: the rebalance hint lets adaptive
+    execution size the write tasks (splitting a heavy partition value, merging light ones),
+    so each output partition gets a few right-sized files instead of one per scan task."""
+    return df.hint("rebalance", *cols)
+
+
 def append_submissions(df: DataFrame, history: str) -> None:
     """Appends typed rows to the history, partitioned by period; creates it when absent.
     No de-duplication: every appended row is kept."""
-    df.select(*HISTORY_COLUMNS).write.mode("append").partitionBy("ach_date").parquet(history)
+    by_partition(df.select(*HISTORY_COLUMNS), "ach_date").write.mode("append").partitionBy("ach_date").parquet(
+        history
+    )
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
@@ -88,7 +97,7 @@ def refresh_after(history: DataFrame, incoming: DataFrame, cutoff: int) -> DataF
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Writes a complete new history snapshot (never in place over the one being read)."""
-    df.write.mode("errorifexists").partitionBy("ach_date").parquet(path)
+    by_partition(df, "ach_date").write.mode("errorifexists").partitionBy("ach_date").parquet(path)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scorecard.config import SchemeConfig
 from scorecard.operators.submissions import CELL_KEYS, counted_rows, pivot_measures, scope_submissions
+from scorecard.sources.files import by_partition
 from scorecard.streaming.intake import landed_stream
 
 CELL_COLUMNS = (*CELL_KEYS, "num", "den", "pca")
@@ -56,7 +57,8 @@ def upsert_cells(changed: DataFrame, table: str, buckets: int) -> None:
     else:
         merged = changed
     (
-        merged.write.mode("overwrite")
+        by_partition(merged, "ach_date", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ach_date", BUCKET)
         .parquet(table)
