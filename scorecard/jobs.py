@@ -336,3 +336,8 @@ def supplier_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quality flags of the latest periods per clinical system supplier."""
     card = _card(spark, folder)
     return analysis.supplier_quality_summary(card.quality_facts, card.tables["system_suppliers"])
+
+
+def network_payout_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each network's earned and budgeted money across every period, with year-to-date totals."""
+    return analysis.network_payout_trend(_card(spark, folder).performance)

@@ -152,3 +152,22 @@ def supplier_quality_summary(quality: DataFrame, suppliers: DataFrame) -> DataFr
             count_true("den_zero"),
         )
     )
+
+
+def network_payout_trend(performance: DataFrame) -> DataFrame:
+    """Money per network and period, summed over indicators, with the running total of the
+    fiscal year to date. The running totals come from a window partitioned by (network,
+    fiscal year), which holds at most one row per month."""
+    from pyspark.sql import Window
+
+    monthly = performance.groupBy("network_cd", "fiscal_year", "ach_date").agg(
+        F.sum("payout").alias("payout"),
+        F.sum("payout_proj").alias("payout_proj"),
+        F.sum("budget").alias("budget"),
+    )
+    ytd = Window.partitionBy("network_cd", "fiscal_year").orderBy("ach_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.withColumns(
+        {"payout_ytd": F.sum("payout").over(ytd), "budget_ytd": F.sum("budget").over(ytd)}
+    )
