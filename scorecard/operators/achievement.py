@@ -131,14 +131,21 @@ def projection_audit(
     return with_projections(df, rules, cfg).select("network_cd", "ind_code", *AUDIT_PROJECTION_COLUMNS)
 
 
-def chosen_projection(audit: DataFrame, cfg: SchemeConfig) -> DataFrame:
-    """The rule's projection, capped and uncapped; no rule gives NULL."""
+def rule_choice(cfg: SchemeConfig) -> tuple[F.Column, F.Column]:
+    """(capped, uncapped) projection picked by the row's rule: the growth rule takes the
+    growth projection, the trend rule the trend projection; any other rule gives NULL."""
     rule = F.col("rule")
-    proj = F.when(rule == cfg.growth_rule, F.col("growth_capped")).when(
+    capped = F.when(rule == cfg.growth_rule, F.col("growth_capped")).when(
         rule == cfg.trend_rule, F.col("trend_capped")
     )
-    raw = F.when(rule == cfg.growth_rule, F.col("growth")).when(rule == cfg.trend_rule, F.col("trend"))
-    return audit.select("network_cd", "ind_code", proj.alias("proj"), raw.alias("proj_uncapped"))
+    uncapped = F.when(rule == cfg.growth_rule, F.col("growth")).when(rule == cfg.trend_rule, F.col("trend"))
+    return capped, uncapped
+
+
+def chosen_projection(audit: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """The rule's projection per network and indicator, capped and uncapped."""
+    capped, uncapped = rule_choice(cfg)
+    return audit.select("network_cd", "ind_code", capped.alias("proj"), uncapped.alias("proj_uncapped"))
 
 
 def project_panel(
@@ -170,9 +177,7 @@ def project_panel(
     filled = impute_lags(lagged.join(broadcast_bounded(national, national_rows), ["as_of", "ind_code"], "left"), n)
     projected = with_projections(filled, rules, cfg)
     latest = F.col("offset") == 0
-    rule = F.col("rule")
-    chosen = F.when(rule == cfg.growth_rule, F.col("growth_capped")).when(rule == cfg.trend_rule, F.col("trend_capped"))
-    chosen_raw = F.when(rule == cfg.growth_rule, F.col("growth")).when(rule == cfg.trend_rule, F.col("trend"))
+    chosen, chosen_raw = rule_choice(cfg)
     out = projected.withColumns(
         {"proj": F.when(latest, chosen), "proj_uncapped": F.when(latest, chosen_raw)}
     )

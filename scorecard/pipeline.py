@@ -207,10 +207,6 @@ class Scorecard:
     def group_panel(self) -> DataFrame:
         return self.panel_by_date.drop("as_of")
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        return self.calendar_by_date.drop("as_of")
-
     @cached_property
     def date_dimension(self) -> DataFrame:
         """Calendar of the periods present in the network panel."""
