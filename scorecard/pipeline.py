@@ -55,9 +55,10 @@ PERFORMANCE_COLUMNS = (
 class Scorecard:
     """All stages of the monthly indicator report over one set of input tables.
 
-    ``materialize=True`` checkpoints the clean practice cells and the network panel into the
-    shared checkpoint folder: they feed most other stages, and a lost executor then recomputes
-    from them instead of from the raw extract.
+    The clean practice cells and the network panel feed most other stages. With
+    ``materialize=True`` they are checkpointed into the shared checkpoint folder, so a lost
+    executor recomputes from them instead of from the raw extract; otherwise they are persisted
+    (memory, then disk) so that the several branches of one query read them once.
     """
 
     def __init__(
@@ -153,8 +154,7 @@ class Scorecard:
         """Dense network panel of each report date over the periods up to it."""
         rows = panel.organisation_rows(self.members, self.tables["org_lookup"])
         facts = panel.facts_as_of(self.cells, self.tables["scheme_rules"], rows)
-        built = panel.group_panel_as_of(facts, rows, self.periods, self.indicators)
-        return cut_lineage(built) if self.materialize else built
+        return self._keep(panel.group_panel_as_of(facts, rows, self.periods, self.indicators))
 
     @cached_property
     def calendar_by_date(self) -> DataFrame:
