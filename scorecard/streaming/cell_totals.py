@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,16 @@ def upsert_cells(changed: DataFrame, table: str, buckets: int) -> None:
     )
 
 
+def _apply(batch: DataFrame, table: str, buckets: int) -> None:
+    """Upserts one micro-batch. The batch is read twice (touched partitions, then the write),
+    so it is persisted for the upsert instead of recomputing the micro-batch."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        upsert_cells(batch, table, buckets)
+    finally:
+        batch.unpersist()
+
+
 def run_cell_totals(
     spark: SparkSession,
     source: str,
@@ -83,7 +94,7 @@ def run_cell_totals(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: upsert_cells(batch, table, buckets))
+        .foreachBatch(lambda batch, _id: _apply(batch, table, buckets))
     )
     if once:
         query = writer.trigger(availableNow=True).start()
