@@ -83,11 +83,16 @@ def run_cell_totals(
     table: str,
     checkpoint: str,
     cfg: SchemeConfig | None = None,
-    buckets: int = 16,
+    buckets: int = 4,
     max_files: int | None = None,
     once: bool = True,
 ):
-    """Keeps the stored cell table equal to the clean cells of everything landed so far."""
+    """Keeps the stored cell table equal to the clean cells of everything landed so far.
+
+    ``buckets`` is fixed when the table is created. Size it so that one (period, bucket)
+    partition holds about one file's worth of cells (say 128 MB): fewer buckets write fewer,
+    larger files; more buckets make the rewrite for a late row smaller.
+    """
     cfg = cfg or SchemeConfig()
     scoped = scope_submissions(landed_stream(spark, source, max_files), cfg)
     totals = pivot_measures(counted_rows(scoped, dictionary, cfg), cfg)
