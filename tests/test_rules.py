@@ -190,3 +190,20 @@ def test_latest_periods_and_preview(spark):
     df = spark.createDataFrame([(p,) for p in (20230131, 20231031, 20230930, 20231031, None)], "ach_date int")
     assert [r[0] for r in latest_periods(df, 2).collect()] == [20231031, 20230930]
     assert [r[0] for r in preview(df, 3, [F.desc_nulls_last("ach_date")]).collect()] == [20231031, 20231031, 20230930]
+
+
+def test_read_csv_null_tokens_and_quotes(spark, tmp_path):
+    from scorecard.sources import files
+
+    # Made-up lookup rows: quoted commas and doubled quotes, CRLF line ends, null tokens.
+    text = (
+        'ind_code,ind_desc,budget,prev_code\r\n'
+        'AP-01,"Share of ""eligible"" patients, monthly","7,480,000",n/a\r\n'
+        'CR-02,Plain,,NULL\r\n'
+    )
+    path = tmp_path / "scheme.csv"
+    path.write_text(text)
+    rows = files.read_csv(spark, str(path)).orderBy("ind_code").collect()
+    assert rows[0]["ind_desc"] == 'Share of "eligible" patients, monthly'
+    assert rows[0]["budget"] == "7,480,000" and rows[0]["prev_code"] is None
+    assert rows[1]["budget"] is None and rows[1]["prev_code"] is None
