@@ -1,9 +1,11 @@
 """The report as one object: each intermediate table is built once, on first use.
 
 ``Scorecard`` binds the input tables and a :class:`SchemeConfig` and exposes every stage of
-the monthly report as a property. Properties are lazy DataFrames except for a handful of
-single values (report date, fiscal month, mean list size) and the small period and indicator
-axes of the dense grids, which are read once as plain Python values.
+the monthly report as a property. Properties are lazy DataFrames except for a few single
+values (the report date, and the date stamps of the organisation and list tables) and the
+small period and indicator axes of the dense grids, which are read once as plain Python
+values. The network-level stages are keyed by report date (``as_of``), so one object can
+hold the current report or any number of past ones.
 """
 
 from __future__ import annotations
