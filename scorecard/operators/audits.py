@@ -85,7 +85,7 @@ def hierarchy_gaps(networks: DataFrame, org_lookup: DataFrame, as_of: int) -> Da
 
 
 def dictionary_audit(dictionary: DataFrame, unknown: str = "UKN") -> DataFrame:
-    """Dictionary rows still unknown after applying the reviewers' fixes."""
+    """Dictionary rows still unknown after applying the manual corrections in ``fix``."""
     effective = F.coalesce(F.col("fix"), F.col("measure_type"))
     return dictionary.where(effective == unknown).select("ind_code", "src_code", "measure", "measure_type")
 
