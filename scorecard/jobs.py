@@ -42,26 +42,32 @@ def read_rule_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_national_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Published national counts as numbers: padding and thousands commas removed, no digits is NULL."""
     return analysis.parse_national_counts(read_table(spark, folder, "national_counts"))
 
 
 def exception_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """National achievement with and without exceptions, and the exception share, per indicator and period."""
     return analysis.national_exception_rates(read_table(spark, folder, "national_counts"))
 
 
 def practice_exception_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The same three exception rates pooled from the clean practice cells per indicator and period."""
     return _card(spark, folder).practice_exception_rates
 
 
 def dictionary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary labels whose type is still unknown once manual corrections are applied."""
     return audits.dictionary_audit(read_table(spark, folder, "measure_dictionary"))
 
 
 def scheme_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheme rows scoring cannot use, with the first check each fails."""
     return audits.scheme_validation(read_table(spark, folder, "scheme_rules"))
 
 
 def duplicate_list_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Practices with several list size rows, which would inflate their network list."""
     return audits.duplicate_list_sizes(read_table(spark, folder, "list_sizes"))
 
 
@@ -91,84 +97,104 @@ def refresh_open_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_history_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoped, typed submission history of the extract in ``folder``."""
     return subs.scope_submissions(read_table(spark, folder, "submissions"), SchemeConfig())
 
 
 def report_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The report date: the latest period of the scoped history."""
     return subs.report_date(read_history_of(spark, folder))
 
 
 def clean_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted, classified, recoded submissions pivoted to num, den and pca per practice cell."""
     return _card(spark, folder).cells
 
 
 def period_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean practice cells of one period."""
     return subs.filter_period(_card(spark, folder).cells, EXTRACT_PERIOD)
 
 
 def retired_code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows still sent under a retired code after its cutoff, per code and period."""
     return _card(spark, folder).retired_code_usage
 
 
 def unknown_field_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted (code, label) pairs that the dictionary does not list, with row counts."""
     return _card(spark, folder).unknown_field_labels
 
 
 def accepted_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted-label cells that sum several accepted rows or set rows aside."""
     return _card(spark, folder).accepted_revisions
 
 
 # ---- organisation ----------------------------------------------------------------------
 def active_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks and membership rows valid on the report date."""
     return _card(spark, folder).active_entities
 
 
 def build_organisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Active networks with their active practices and ancestors, stored."""
     return _stored(spark, _card(spark, folder).organisation, "organisation")
 
 
 def build_list(spark: SparkSession, folder: str) -> DataFrame:
+    """List size rows of every active membership, stored."""
     return _stored(spark, _card(spark, folder).list_rows, "list")
 
 
 def membership_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Practices active in more than one network on the report date."""
     return _card(spark, folder).membership_overlaps
 
 
 def hierarchy_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Active networks whose sub-area is missing from the hierarchy lookup or named differently there."""
     return _card(spark, folder).hierarchy_gaps
 
 
 def unmapped_submitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Practices with clean cells but no active network or no list size."""
     return _card(spark, folder).unmapped_submitters
 
 
 def organisation_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Network-level hierarchy dimension, stored."""
     return _stored(spark, _card(spark, folder).organisation_dimension, "dim_organisation")
 
 
 def practice_mapping_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Practice-level hierarchy dimension, stored."""
     return _stored(spark, _card(spark, folder).practice_mapping_dimension, "dim_practice_mapping")
 
 
 def scheme_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheme indicator dimension with thresholds, points and budget, stored."""
     return _stored(spark, _card(spark, folder).scheme_dimension, "dim_scheme")
 
 
 def system_suppliers_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Clinical system supplier per practice, stored unchanged."""
     return _stored(spark, read_table(spark, folder, "system_suppliers"), "dim_system_suppliers")
 
 
 # ---- panels and calendar ---------------------------------------------------------------
 def unit_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense practice counts per period and indicator with submit status, stored."""
     return _stored(spark, _card(spark, folder).unit_facts, "fact_practice_counts")
 
 
 def group_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense network counts per period and indicator, rolled up from practices."""
     return _card(spark, folder).group_panel
 
 
 def missing_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Member practices and those without a denominator per network, period and indicator."""
     return _card(spark, folder).missing_submissions
 
 
@@ -182,84 +208,104 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- achievement, projection, scores ---------------------------------------------------
 def group_achievement(spark: SparkSession, folder: str) -> DataFrame:
+    """Achievement rate of each network cell."""
     return _card(spark, folder).group_achievement
 
 
 def national_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """National pooled rate per indicator for each of the last four periods."""
     return _card(spark, folder).national_rates
 
 
 def national_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """National pooled rate per indicator for every period of the history."""
     return _card(spark, folder).national_rate_trend
 
 
 def achievement_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled achievement rate per area, period and indicator."""
     return _card(spark, folder).achievement_by_area
 
 
 def growth_factor_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth factors implied by the last closed fiscal year: closing rate over each month's rate."""
     return _card(spark, folder).growth_factor_calibration()
 
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed, national and filled lags per network and indicator, stored."""
     return _stored(spark, _card(spark, folder).imputation_audit, "imputation_audit")
 
 
 def projection_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Both candidate year-end projections and the chosen rule per network and indicator, stored."""
     return _stored(spark, _card(spark, folder).projection_audit, "projection_audit")
 
 
 def projection_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheme indicators without a usable projection rule for the report month."""
     return _card(spark, folder).projection_rule_coverage
 
 
 def year_end_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected year-end rate and projected counts per network cell."""
     return _card(spark, folder).year_end_projection
 
 
 def threshold_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of points for the actual and the projected rate per network cell."""
     return _card(spark, folder).threshold_scores
 
 
 # ---- payment ---------------------------------------------------------------------------
 def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered list per network and the mean over networks."""
     return _card(spark, folder).group_sizes
 
 
 def list_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Size adjustment per network: its list relative to the mean."""
     return _card(spark, folder).list_adjustment
 
 
 def national_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled denominator over pooled list per period and indicator."""
     return _card(spark, folder).national_prevalence
 
 
 def prevalence_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Prevalence adjustment per network cell against national prevalence."""
     return _card(spark, folder).prevalence_adjustment
 
 
 def payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Earned, projected and budgeted money per network cell, with the score band."""
     return _card(spark, folder).payouts
 
 
 def performance_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship fact table: counts, rates, projections, scores, adjustments and money per network cell."""
     return _card(spark, folder).performance
 
 
 def payout_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Money rolled up to region per period and indicator."""
     return _card(spark, folder).payout_by_region
 
 
 def score_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Network cells per score band, period and indicator."""
     return _card(spark, folder).score_band_histogram
 
 
 # ---- quality ---------------------------------------------------------------------------
 def quality_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero and NULL flags per practice, indicator and recent period, stored."""
     return _stored(spark, _card(spark, folder).quality_facts, "fact_data_quality")
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the quality flags per network, period and indicator."""
     return _card(spark, folder).quality_summary
 
 
