@@ -90,6 +90,16 @@ class Scorecard:
             return cut_lineage(df)
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Drops the persisted clean cells and panel of this report, for long sessions that run
+        many reports. DataFrames built from them stay valid and recompute when used again."""
+        if self.materialize:
+            return
+        for name in ("cells", "panel_by_date"):
+            df = self.__dict__.get(name)
+            if df is not None:
+                df.unpersist()
+
     # ---- submissions -------------------------------------------------------------------
     @cached_property
     def scoped(self) -> DataFrame:

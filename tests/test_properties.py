@@ -102,3 +102,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     shuffled["submissions"] = c.tables["submissions"].repartition(7, "field_name")
     other = Scorecard(spark, shuffled)
     assert_same_rows(rows_of_spark(other.performance), rows_of_spark(c.performance))
+
+
+def test_release_keeps_results_valid(spark):
+    c = card(spark, "sf0.001")
+    before = rows_of_spark(c.performance)
+    c.release()
+    assert not c.cells.is_cached
+    assert_same_rows(rows_of_spark(c.performance), before)
