@@ -100,6 +100,14 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     by_partition(df, "ach_date").write.mode("errorifexists").partitionBy("ach_date").parquet(path)
 
 
+def compact_history(spark: SparkSession, history: str, snapshot: str) -> DataFrame:
+    """Rewrites a history (for example one appended to by many stream micro-batches, each
+    leaving small files per period) as a new snapshot with right-sized files per period, and
+    returns the snapshot. The old history is left in place for readers still using it."""
+    write_snapshot(read_history(spark, history), snapshot)
+    return read_history(spark, snapshot)
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replaces the stored table at ``path`` and returns it read back from storage."""
     df.write.mode("overwrite").parquet(path)

@@ -136,3 +136,18 @@ def test_projection_backtest_agrees_with_backfill_and_actual_rates(spark):
         assert r["actual"] == actual[(r["network_cd"], r["ind_code"])]
         if r["proj"] is not None and r["actual"] is not None:
             assert abs(r["error"] - (r["proj"] - r["actual"])) < 1e-12
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark):
+    raw = spark.read.parquet(f"{source()}/submissions.parquet")
+    base = tempfile.mkdtemp(prefix="compact-")
+    landing, history, checkpoint = f"{base}/landing", f"{base}/history", f"{base}/checkpoint"
+    land(spark, landing, raw, 6)
+    intake.run_intake(spark, landing, history, checkpoint, max_files=1)
+
+    def parquet_files(path):
+        return sum(1 for _, _, names in os.walk(path) for n in names if n.endswith(".parquet"))
+
+    compacted = files.compact_history(spark, history, f"{base}/snapshot")
+    assert_same_rows(rows_of_spark(compacted), rows_of_spark(intake.intake_history(spark, history)))
+    assert parquet_files(f"{base}/snapshot") < parquet_files(history)
