@@ -146,13 +146,21 @@ class Scorecard:
         return organisation.build_list(t["networks"], t["memberships"], t["list_sizes"], self.report_date)
 
     # ---- panels ------------------------------------------------------------------------
+    @cached_property
+    def member_rows(self) -> DataFrame:
+        """(network_cd, practice_cd) once per organisation row on the report date: what the
+        practice-level products need, without the organisation's names and date stamp."""
+        t = self.tables
+        members = panel.members_as_of(t["networks"], t["memberships"], [self.report_date])
+        return panel.organisation_rows(members, t["org_lookup"]).drop("as_of")
+
     @cached_property
     def facts(self) -> DataFrame:
-        return panel.labelled_facts(self.cells, self.tables["scheme_rules"], self.organisation)
+        return panel.labelled_facts(self.cells, self.tables["scheme_rules"], self.member_rows)
 
     @cached_property
     def unit_facts(self) -> DataFrame:
-        return panel.unit_facts(self.facts, self.organisation, self.periods, self.indicators)
+        return panel.unit_facts(self.facts, self.member_rows, self.periods, self.indicators)
 
     # ---- network-level report, keyed by report date ------------------------------------
     @cached_property
@@ -307,7 +315,7 @@ class Scorecard:
 
     @cached_property
     def missing_submissions(self) -> DataFrame:
-        return quality.missing_submissions(self.unit_facts, self.organisation)
+        return quality.missing_submissions(self.unit_facts, self.member_rows)
 
     # ---- dimensions --------------------------------------------------------------------
     @cached_property
