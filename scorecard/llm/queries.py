@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecard.llm import bpe, packing, repeats, simhash, urls
+from scorecard.llm import bpe, packing, repeats, search, simhash, toxicity, urls
 from scorecard.llm.tables import read
 
 #: The host and path of each rule, and what it decides.
@@ -69,3 +69,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"), END, SEQUENCE)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product, for every vector whose id 50 divides."""
+    vectors = read(spark, folder, "embeddings")
+    return search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read(spark, folder, "labels"), held_out)
+    return toxicity.add_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
