@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecard.llm import bpe, packing, repeats, search, simhash, toxicity, urls
+from scorecard.llm import bpe, packing, repeats, search, secrets, simhash, sketches, surrogates, toxicity, urls
 from scorecard.llm.tables import read
 
 #: The host and path of each rule, and what it decides.
@@ -24,6 +24,14 @@ URL_RULES = [
 END, SEQUENCE = 2, 1024
 
 
+#: Setting that holds the key of the surrogates; who knows it can tell which value became which.
+SURROGATE_KEY = "spark.scorecard.surrogateKey"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_KEY, "corpus")
+
+
 def vocabulary(name: str) -> str:
     """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -85,3 +93,44 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.add_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of the three main kinds every document has, and where all secrets are."""
+    found = secrets.find_secrets(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    main = ("assign", "access", "hex")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = _joined(F.filter("secrets", lambda s: s["kind"].isin(*main)))
+    return found.select(
+        "doc_id", *map(number, main), F.sha2(base.cast("binary"), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans")
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint next to that of a copy whose last quarter comes from the next document."""
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = sketches.with_next(sketches.add_sketch(docs, "text", "sketch"), ["text", "sketch"])
+    docs = docs.withColumn("edited", sketches.replace_end(F.col("text"), F.col("next_text")))
+    docs = sketches.add_sketch(docs, "edited", "edited_sketch")
+    return docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        sha256("edited").alias("edited_sha256"),
+        sketches.as_text(F.col("sketch")).alias("fingerprint"),
+        sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        sketches.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        sketches.containment(F.col("sketch"), F.coalesce("next_sketch", F.array().cast("array<bigint>"))).alias("near_next"),
+    )
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many places changed."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark))
