@@ -194,7 +194,7 @@ def cut_repeats(docs: DataFrame, size: int = 13, layout: bool = False, id_: str
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    units, buckets = max(4 * parts, math.ceil(n_bytes / UNIT)), max(2 * parts, math.ceil(n_bytes / BUCKET))
+    units, buckets = max(parts, math.ceil(n_bytes / UNIT)), max(parts, math.ceil(n_bytes / BUCKET))
     rows = docs.drop("n_words", "n_removed", "_unit").withColumn("_unit", F.pmod(F.xxhash64(id_, text), F.lit(units)))
     answers = (
         rows.groupBy("_unit")
