@@ -55,12 +55,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .withColumn("chars", F.length("path"))
     )
     # One entry for each (number of host labels, length of path) that rules use: a bounded set.
-    shapes = F.array(
-        *[
-            F.struct(F.lit(r.labels).alias("labels"), F.lit(r.chars).alias("chars"))
-            for r in rules.select("labels", "chars").distinct().orderBy("labels", "chars").collect()
-        ]
-    ).cast("array<struct<labels:int,chars:int>>")
+    shapes = rules.select("labels", "chars").distinct().collect()
     listed = rules.select(
         F.substring(_digest(F.col("host"), F.col("path")), 1, PREFIX_DIGITS).alias("_prefix"),
         _digest(F.col("host"), F.col("path")).alias("_full"),
@@ -82,14 +77,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         # a task that runs again meets the same rows.
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    digests = F.array_distinct(
-        F.transform(
-            shapes,
-            lambda s: _digest(
-                F.substring_index(F.col("host"), ".", -s["labels"]), F.substring(F.col("path"), F.lit(1), s["chars"])
-            ),
-        )
-    )
+    expressions = [
+        _digest(F.substring_index("host", ".", -r.labels), F.substring("path", 1, r.chars)) for r in shapes
+    ]
+    digests = F.array_distinct(F.array(*expressions).cast("array<string>"))
     return (
         judged.withColumn("_digest", F.explode_outer(digests))
         .withColumn("_prefix", F.substring("_digest", 1, PREFIX_DIGITS))
