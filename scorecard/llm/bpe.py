@@ -11,9 +11,11 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +35,7 @@ class Encoding:
         self.normalizer, self.splitter = whole.normalizer, whole.pre_tokenizer
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        self.token = {i: t for t, i in (self.vocab | self.special).items()}
-        self.base = max(self.token) + 2  # the last symbol below it stands for none
+        self.base = max((self.vocab | self.special).values()) + 2  # the last symbol below it stands for none
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([self.vocab[a] * self.base + self.vocab[b] for a, b in pairs])
         by_key = np.argsort(keys, kind="stable")
@@ -95,47 +96,67 @@ class Encoding:
         for width, alike in by_width.items():
             for start in range(0, len(alike), step := max(1, (1 << 18) // width)):
                 part = alike[start : start + step]
+                sizes = np.fromiter(map(len, part), np.int64, len(part))
                 symbols = np.full((len(part), width), self.base - 1)
-                for row, p in zip(symbols, part):
-                    row[: len(p)] = [self.vocab[c] for c in p[:-1]] + [self.vocab[p[-1] + self.suffix]]
+                there = np.arange(width) < sizes[:, None]
+                symbols[there] = np.fromiter(map(self.vocab.__getitem__, chain.from_iterable(part)), np.int64)
+                symbols[np.arange(len(part)), sizes - 1] = [self.vocab[p[-1] + self.suffix] for p in part]
                 merged = self.merge(symbols)
-                for row, p in zip(merged, part):
-                    self.pieces[p] = row[row != self.base - 1].astype("<u4").tobytes()
+                left = merged != self.base - 1
+                ids, ends = merged[left].astype("<u4").tobytes(), np.cumsum(4 * left.sum(axis=1)).tolist()
+                self.pieces.update((p, ids[i:j]) for p, i, j in zip(part, [0, *ends], ends))
 
-    def _split(self, text: str) -> Iterator[str | bytes]:
+    def _split(self, word: str) -> list[str | bytes]:
         """The pieces of a word for merging; the ids of special tokens, which stand as they are."""
-        at = 0
-        for m in [*self.specials.finditer(text), None]:
-            part = text[at : m.start() if m else None]
+        at, found = 0, []
+        for m in [*self.specials.finditer(word), None]:
+            part = word[at : m.start() if m else None]
             if part:
                 part = self.normalizer.normalize_str(part) if self.normalizer else part
-                yield from (p for p, _ in self.splitter.pre_tokenize_str(part))
+                found += [p for p, _ in self.splitter.pre_tokenize_str(part)]
             if m:
-                yield self.special[m[0]].to_bytes(4, "little")
+                found.append(self.special[m[0]].to_bytes(4, "little"))
                 at = m.end()
+        return found
+
+    def _split_all(self, words: list[str]) -> list[list[str | bytes]]:
+        """The pieces of many words, which are normalized and split in one go where that is the same."""
+        text = " ".join(words)
+        if text.split() != words or self.specials.search(text):
+            if len(words) == 1:
+                return [self._split(words[0])]
+            half = len(words) // 2
+            return self._split_all(words[:half]) + self._split_all(words[half:])
+        whole = self.normalizer.normalize_str(text) if self.normalizer else text
+        ends = list(accumulate(len(w) + 1 for w in whole.split(" ")))
+        found, at = [[] for _ in words], 0
+        for piece, (start, _) in self.splitter.pre_tokenize_str(whole):
+            while start >= ends[at]:
+                at += 1
+            found[at].append(piece)
+        return found
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of new ``words``."""
         if len(self.words) + len(words) > REMEMBERED:
             self.words.clear()
             self.pieces.clear()
-        split = {w: [*self._split(w)] for w in words}
-        self._learn_pieces({p for ps in split.values() for p in ps if isinstance(p, str)} - self.pieces.keys())
-        for w, ps in split.items():
+        self.words[""] = b""
+        words = list(words - {""})
+        split = [ps for i in range(0, len(words), 1024) for ps in self._split_all(words[i : i + 1024])]
+        self._learn_pieces({p for ps in split for p in ps if isinstance(p, str)} - self.pieces.keys())
+        for w, ps in zip(words, split):
             self.words[w] = b"".join([self.pieces[p] if isinstance(p, str) else p for p in ps])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit numbers; spaces part words for good."""
-        split = [(t or "").split(" ") for t in texts]
+        """The ids of each text, as little-endian 32-bit numbers; spaces and line ends part words for good."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split) - self.words.keys()
         if len(self.words) + len(new) > REMEMBERED:  # then words that are known go as well
             new = set().union(*split)
         self.learn(new)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.token.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def encoding(source: str) -> Encoding:
@@ -154,7 +175,7 @@ def _source(path: str) -> str:
 def encode(docs: DataFrame, path: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of each whole text by the tokenizer file at ``path``, read by the driver.
 
-    The vocabulary must not join pieces over a space. Special tokens are known in the text;
+    The vocabulary must drop white space and not join pieces over it. Special tokens are known in the text;
     none are added. Null and empty texts get an empty list. Rows stay as they are, repeated ones
     too; a column named ``into`` is replaced.
     """
@@ -182,11 +203,17 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids", into: str = "decoded
 
     As the vocabulary has no decoder of its own, the text is its tokens joined by one space.
     """
-    source = encoded.sparkSession.sparkContext.broadcast(_source(path))
+    spec = json.loads(_source(path))
+    by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    shared = encoded.sparkSession.sparkContext.broadcast([by_id.get(i, "") for i in range(max(by_id) + 1)])
 
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        bpe = encoding(source.value)
-        return pa.array([bpe.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        tokens, found = pa.array(shared.value), []
+        for start in range(0, len(lists), ROWS):
+            part = lists.slice(start, ROWS)
+            ends = np.cumsum([0, *pc.list_value_length(part).fill_null(0).to_pylist()], dtype=np.int32)
+            found.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(part.flatten())), " "))
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     return encoded.withColumn(into, of(F.col(ids)))
