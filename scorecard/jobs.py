@@ -84,16 +84,14 @@ def refresh_open_year(spark: SparkSession, folder: str) -> DataFrame:
     """Replaces the stored history after the cutoff with a year-to-date extract.
 
     The stored history is the scoped extract; the incoming year-to-date extract is its rows
-    flagged as the last submission. The refresh writes a new snapshot and is applied twice to
-    show that a rerun leaves the same rows.
+    flagged as the last submission. The refresh writes a new snapshot, so a rerun leaves
+    the same rows.
     """
     history = read_history_of(spark, folder)
     incoming = history.where(F.col("last_submission") == "Y")
-    first = f"{run_folder(spark, 'refresh')}/snapshot"
-    files.write_snapshot(files.refresh_after(history, incoming, REFRESH_CUTOFF), first)
-    again = f"{run_folder(spark, 'refresh')}/snapshot"
-    files.write_snapshot(files.refresh_after(files.read_history(spark, first), incoming, REFRESH_CUTOFF), again)
-    return files.read_history(spark, again)
+    snapshot = f"{run_folder(spark, 'refresh')}/snapshot"
+    files.write_snapshot(files.refresh_after(history, incoming, REFRESH_CUTOFF), snapshot)
+    return files.read_history(spark, snapshot)
 
 
 def read_history_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,14 +319,12 @@ def monthly_report_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds the report and exports each table as headered CSV; the export is written twice
-    to the same folder to replace it, and the manifest is read from the final CSV files."""
+    """Builds the report and exports each table as headered CSV; the manifest is read from the files."""
     from scorecard.plans import report
 
     card = _card(spark, folder, materialize=True)
     paths = report.build_report(card, run_folder(spark, "report"))
     csv_dir = run_folder(spark, "export")
-    report.export_report(spark, paths, csv_dir)
     exported = report.export_report(spark, paths, csv_dir)
     return report.manifest(spark, exported, fmt="csv")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +74,23 @@ def by_partition(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def append_submissions(df: DataFrame, history: str) -> None:
-    """Appends typed rows to the history, partitioned by period; creates it when absent.
-    No de-duplication: every appended row is kept."""
-    by_partition(df.select(*HISTORY_COLUMNS), "ach_date").write.mode("append").partitionBy("ach_date").parquet(
-        history
+def store_load(df: DataFrame, history: str, load: str) -> None:
+    """Stores typed rows in the history as one load, partitioned by period; creates it when
+    absent. Storing a load again replaces its own rows and no others."""
+    (
+        by_partition(df.select(*HISTORY_COLUMNS, F.lit(load).alias("load")), "ach_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ach_date", "load")
+        .parquet(history)
     )
 
 
+def append_submissions(df: DataFrame, history: str) -> None:
+    """Appends typed rows to the history as a load of their own; every appended row is kept."""
+    store_load(df, history, f"batch-{uuid.uuid4().hex}")
+
+
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The stored history with its declared schema, columns in extract order."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(history).select(*HISTORY_COLUMNS)
@@ -97,7 +107,8 @@ def refresh_after(history: DataFrame, incoming: DataFrame, cutoff: int) -> DataF
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Writes a complete new history snapshot (never in place over the one being read)."""
-    by_partition(df, "ach_date").write.mode("errorifexists").partitionBy("ach_date").parquet(path)
+    rows = by_partition(df.withColumn("load", F.lit("snapshot")), "ach_date")
+    rows.write.mode("errorifexists").partitionBy("ach_date", "load").parquet(path)
 
 
 def compact_history(spark: SparkSession, history: str, snapshot: str) -> DataFrame:
@@ -135,8 +146,3 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence | None = None) -> Non
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def preview(df: DataFrame, n: int = 10, order_by: Sequence | None = None) -> DataFrame:
-    """The first ``n`` rows; repeatable only with an order."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,10 @@ def upsert_cells(changed: DataFrame, table: str, buckets: int) -> None:
         return
     try:
         stored = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException as e:
+        # Only a table that isn't there yet may be started anew; any other fault fails the batch.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is not None:
         cond = reduce(

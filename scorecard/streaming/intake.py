@@ -1,18 +1,20 @@
 """Append newly landed extract files to the submission history, exactly once.
 
-The file source records which files each micro-batch read, and the file sink commits each
-batch's files atomically in its own log; together with the checkpoint this means a stopped
-job resumes where it left off, and no row is lost or written twice on restart.
+The checkpoint records which files each micro-batch read. A batch is stored as a load of the
+history named after the stream and the batch, so a batch that is replayed after a stop replaces
+its own rows. Other writers can add to the same history at any time.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scorecard.config import SchemeConfig
 from scorecard.operators.submissions import scope_submissions
-from scorecard.sources.files import HISTORY_COLUMNS, read_history
+from scorecard.sources.files import HISTORY_COLUMNS, read_history, store_load
 
 # Declared schema of landed extract files (Parquet, the raw submission columns).
 LANDED_SCHEMA = T.StructType(
@@ -56,13 +58,12 @@ def run_intake(
     rows = scope_submissions(landed_stream(spark, source, max_files), cfg or SchemeConfig()).select(
         *HISTORY_COLUMNS
     )
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", history)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("ach_date")
-        .outputMode("append")
-    )
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+    def store(batch: DataFrame, number: int) -> None:
+        store_load(batch, history, f"stream-{stream}-{number}")
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if once:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

@@ -183,13 +183,11 @@ def test_select_positions_and_csv_by_name(spark, tmp_path):
     assert picked.columns == ["practice", "code"]
 
 
-def test_latest_periods_and_preview(spark):
+def test_latest_periods(spark):
     from scorecard.operators.periods import latest_periods
-    from scorecard.sources.files import preview
 
     df = spark.createDataFrame([(p,) for p in (20230131, 20231031, 20230930, 20231031, None)], "ach_date int")
     assert [r[0] for r in latest_periods(df, 2).collect()] == [20231031, 20230930]
-    assert [r[0] for r in preview(df, 3, [F.desc_nulls_last("ach_date")]).collect()] == [20231031, 20231031, 20230930]
 
 
 def test_read_csv_null_tokens_and_quotes(spark, tmp_path):

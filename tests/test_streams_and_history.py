@@ -151,3 +151,18 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     compacted = files.compact_history(spark, history, f"{base}/snapshot")
     assert_same_rows(rows_of_spark(compacted), rows_of_spark(intake.intake_history(spark, history)))
     assert parquet_files(f"{base}/snapshot") < parquet_files(history)
+
+
+def test_batches_and_streams_share_one_history(spark):
+    base = tempfile.mkdtemp(prefix="shared-")
+    landing, history = f"{base}/landing", f"{base}/history"
+    raw = spark.read.parquet(f"{source()}/submissions.parquet")
+    rows = jobs.read_history_of(spark, source())
+    n = rows.count()
+    files.append_submissions(rows, history)
+    raw.write.parquet(landing)
+    intake.run_intake(spark, landing, history, f"{base}/checkpoint")
+    assert files.read_history(spark, history).count() == 2 * n
+    files.append_submissions(rows.where("ach_date = 20231031"), history)
+    intake.run_intake(spark, landing, history, f"{base}/checkpoint")
+    assert files.read_history(spark, history).count() == 2 * n + rows.where("ach_date = 20231031").count()
