@@ -1,5 +1,7 @@
 """Jobs: one function per report product, each taking ``(spark, folder)``.
 
+Jobs that depend on the scheme also take a :class:`SchemeConfig`, for example for another year.
+
 ``folder`` holds the input tables as ``<name>.parquet``. A job builds its product with the
 operators of :mod:`scorecard.operators`; jobs whose product is a stored table write it under a
 fresh folder in the shared checkpoint folder (``spark.checkpoint.dir``) and return it read
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecard.config import SchemeConfig
-from scorecard.operators import analysis, audits, organisation
+from scorecard.operators import analysis, audits, organisation, panel, reviews
 from scorecard.operators import submissions as subs
 from scorecard.pipeline import Scorecard
 from scorecard.runtime import run_folder
@@ -25,8 +27,8 @@ EXTRACT_PERIOD = 20230930
 REFRESH_CUTOFF = 20230331
 
 
-def _card(spark: SparkSession, folder: str, **kw) -> Scorecard:
-    return Scorecard.from_folder(spark, folder, **kw)
+def _card(spark: SparkSession, folder: str, cfg: SchemeConfig | None, **kw) -> Scorecard:
+    return Scorecard.from_folder(spark, folder, cfg, **kw)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -34,11 +36,11 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 # ---- lookups and published counts ------------------------------------------------------
-def read_rule_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def read_rule_lookups(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Projection rule lookup with the growth factor typed; null tokens become NULL."""
     from scorecard.operators.achievement import typed_rules
 
-    return typed_rules(read_table(spark, folder, "projection_rules"), SchemeConfig())
+    return typed_rules(read_table(spark, folder, "projection_rules"), cfg or SchemeConfig())
 
 
 def parse_national_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +53,9 @@ def exception_rates(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.national_exception_rates(read_table(spark, folder, "national_counts"))
 
 
-def practice_exception_rates(spark: SparkSession, folder: str) -> DataFrame:
+def practice_exception_rates(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """The same three exception rates pooled from the clean practice cells per indicator and period."""
-    return _card(spark, folder).practice_exception_rates
+    return _card(spark, folder, cfg).practice_exception_rates
 
 
 def dictionary_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,107 +74,111 @@ def duplicate_list_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- submissions -----------------------------------------------------------------------
-def ingest_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_submissions(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Scoped, typed history appended to a period-partitioned store (created when absent)."""
     history = f"{run_folder(spark, 'history')}/submissions"
     raw = read_table(spark, folder, "submissions")
-    files.append_submissions(subs.scope_submissions(raw, SchemeConfig()), history)
+    files.append_submissions(subs.scope_submissions(raw, cfg or SchemeConfig()), history)
     return files.read_history(spark, history)
 
 
-def refresh_open_year(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_open_year(
+    spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, cutoff: int = REFRESH_CUTOFF
+) -> DataFrame:
     """Replaces the stored history after the cutoff with a year-to-date extract.
 
     The stored history is the scoped extract; the incoming year-to-date extract is its rows
     flagged as the last submission. The refresh writes a new snapshot, so a rerun leaves
     the same rows.
     """
-    history = read_history_of(spark, folder)
+    history = read_history_of(spark, folder, cfg)
     incoming = history.where(F.col("last_submission") == "Y")
     snapshot = f"{run_folder(spark, 'refresh')}/snapshot"
-    files.write_snapshot(files.refresh_after(history, incoming, REFRESH_CUTOFF), snapshot)
+    files.write_snapshot(files.refresh_after(history, incoming, cutoff), snapshot)
     return files.read_history(spark, snapshot)
 
 
-def read_history_of(spark: SparkSession, folder: str) -> DataFrame:
+def read_history_of(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """The scoped, typed submission history of the extract in ``folder``."""
-    return subs.scope_submissions(read_table(spark, folder, "submissions"), SchemeConfig())
+    return subs.scope_submissions(read_table(spark, folder, "submissions"), cfg or SchemeConfig())
 
 
-def report_date(spark: SparkSession, folder: str) -> DataFrame:
+def report_date(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """The report date: the latest period of the scoped history."""
-    return subs.report_date(read_history_of(spark, folder))
+    return subs.report_date(read_history_of(spark, folder, cfg))
 
 
-def clean_measures(spark: SparkSession, folder: str) -> DataFrame:
+def clean_measures(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Accepted, classified, recoded submissions pivoted to num, den and pca per practice cell."""
-    return _card(spark, folder).cells
+    return _card(spark, folder, cfg).cells
 
 
-def period_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean practice cells of one period."""
-    return subs.filter_period(_card(spark, folder).cells, EXTRACT_PERIOD)
+def period_extract(
+    spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, period: int | None = EXTRACT_PERIOD
+) -> DataFrame:
+    """The clean practice cells of one period, or of every period when it is None."""
+    return _card(spark, folder, cfg).period_cells(period)
 
 
-def retired_code_usage(spark: SparkSession, folder: str) -> DataFrame:
+def retired_code_usage(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Rows still sent under a retired code after its cutoff, per code and period."""
-    return _card(spark, folder).retired_code_usage
+    return _card(spark, folder, cfg).retired_code_usage
 
 
-def unknown_field_labels(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_field_labels(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Submitted (code, label) pairs that the dictionary does not list, with row counts."""
-    return _card(spark, folder).unknown_field_labels
+    return _card(spark, folder, cfg).unknown_field_labels
 
 
-def accepted_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def accepted_revisions(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Counted-label cells that sum several accepted rows or set rows aside."""
-    return _card(spark, folder).accepted_revisions
+    return _card(spark, folder, cfg).accepted_revisions
 
 
 # ---- organisation ----------------------------------------------------------------------
-def active_networks(spark: SparkSession, folder: str) -> DataFrame:
+def active_networks(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Networks and membership rows valid on the report date."""
-    return _card(spark, folder).active_entities
+    return _card(spark, folder, cfg).active_entities
 
 
-def build_organisation(spark: SparkSession, folder: str) -> DataFrame:
+def build_organisation(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Active networks with their active practices and ancestors, stored."""
-    return _stored(spark, _card(spark, folder).organisation, "organisation")
+    return _stored(spark, _card(spark, folder, cfg).organisation, "organisation")
 
 
-def build_list(spark: SparkSession, folder: str) -> DataFrame:
+def build_list(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """List size rows of every active membership, stored."""
-    return _stored(spark, _card(spark, folder).list_rows, "list")
+    return _stored(spark, _card(spark, folder, cfg).list_rows, "list")
 
 
-def membership_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+def membership_overlaps(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Practices active in more than one network on the report date."""
-    return _card(spark, folder).membership_overlaps
+    return _card(spark, folder, cfg).membership_overlaps
 
 
-def hierarchy_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def hierarchy_gaps(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Active networks whose sub-area is missing from the hierarchy lookup or named differently there."""
-    return _card(spark, folder).hierarchy_gaps
+    return _card(spark, folder, cfg).hierarchy_gaps
 
 
-def unmapped_submitters(spark: SparkSession, folder: str) -> DataFrame:
+def unmapped_submitters(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Practices with clean cells but no active network or no list size."""
-    return _card(spark, folder).unmapped_submitters
+    return _card(spark, folder, cfg).unmapped_submitters
 
 
-def organisation_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def organisation_dimension(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Network-level hierarchy dimension, stored."""
-    return _stored(spark, _card(spark, folder).organisation_dimension, "dim_organisation")
+    return _stored(spark, _card(spark, folder, cfg).organisation_dimension, "dim_organisation")
 
 
-def practice_mapping_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def practice_mapping_dimension(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Practice-level hierarchy dimension, stored."""
-    return _stored(spark, _card(spark, folder).practice_mapping_dimension, "dim_practice_mapping")
+    return _stored(spark, _card(spark, folder, cfg).practice_mapping_dimension, "dim_practice_mapping")
 
 
-def scheme_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def scheme_dimension(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Scheme indicator dimension with thresholds, points and budget, stored."""
-    return _stored(spark, _card(spark, folder).scheme_dimension, "dim_scheme")
+    return _stored(spark, _card(spark, folder, cfg).scheme_dimension, "dim_scheme")
 
 
 def system_suppliers_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,161 +187,161 @@ def system_suppliers_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- panels and calendar ---------------------------------------------------------------
-def unit_facts(spark: SparkSession, folder: str) -> DataFrame:
+def unit_facts(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Dense practice counts per period and indicator with submit status, stored."""
-    return _stored(spark, _card(spark, folder).unit_facts, "fact_practice_counts")
+    return _stored(spark, _card(spark, folder, cfg).unit_facts, "fact_practice_counts")
 
 
-def group_panel(spark: SparkSession, folder: str) -> DataFrame:
+def group_panel(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Dense network counts per period and indicator, rolled up from practices."""
-    return _card(spark, folder).group_panel
+    return _card(spark, folder, cfg).group_panel
 
 
-def missing_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def missing_submissions(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Member practices and those without a denominator per network, period and indicator."""
-    return _card(spark, folder).missing_submissions
+    return _card(spark, folder, cfg).missing_submissions
 
 
-def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def date_dimension(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Calendar written newest first, in one ordered file."""
-    card = _card(spark, folder)
+    card = _card(spark, folder, cfg)
     path = f"{run_folder(spark, 'dim_dates')}/dim_dates"
     card.date_dimension.orderBy(F.desc("ach_date")).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 # ---- achievement, projection, scores ---------------------------------------------------
-def group_achievement(spark: SparkSession, folder: str) -> DataFrame:
+def group_achievement(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Achievement rate of each network cell."""
-    return _card(spark, folder).group_achievement
+    return _card(spark, folder, cfg).group_achievement
 
 
-def national_rates(spark: SparkSession, folder: str) -> DataFrame:
+def national_rates(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """National pooled rate per indicator for each of the last four periods."""
-    return _card(spark, folder).national_rates
+    return _card(spark, folder, cfg).national_rates
 
 
-def national_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+def national_rate_trend(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """National pooled rate per indicator for every period of the history."""
-    return _card(spark, folder).national_rate_trend
+    return _card(spark, folder, cfg).national_rate_trend
 
 
-def achievement_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def achievement_by_area(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Pooled achievement rate per area, period and indicator."""
-    return _card(spark, folder).achievement_by_area
+    return _card(spark, folder, cfg).achievement_by_area
 
 
-def growth_factor_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def growth_factor_calibration(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Growth factors implied by the last closed fiscal year: closing rate over each month's rate."""
-    return _card(spark, folder).growth_factor_calibration()
+    return _card(spark, folder, cfg).growth_factor_calibration()
 
 
-def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+def imputation_audit(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Observed, national and filled lags per network and indicator, stored."""
-    return _stored(spark, _card(spark, folder).imputation_audit, "imputation_audit")
+    return _stored(spark, _card(spark, folder, cfg).imputation_audit, "imputation_audit")
 
 
-def projection_audit(spark: SparkSession, folder: str) -> DataFrame:
+def projection_audit(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Both candidate year-end projections and the chosen rule per network and indicator, stored."""
-    return _stored(spark, _card(spark, folder).projection_audit, "projection_audit")
+    return _stored(spark, _card(spark, folder, cfg).projection_audit, "projection_audit")
 
 
-def projection_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def projection_rule_coverage(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Scheme indicators without a usable projection rule for the report month."""
-    return _card(spark, folder).projection_rule_coverage
+    return _card(spark, folder, cfg).projection_rule_coverage
 
 
-def year_end_projection(spark: SparkSession, folder: str) -> DataFrame:
+def year_end_projection(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Projected year-end rate and projected counts per network cell."""
-    return _card(spark, folder).year_end_projection
+    return _card(spark, folder, cfg).year_end_projection
 
 
-def threshold_scores(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_scores(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Share of points for the actual and the projected rate per network cell."""
-    return _card(spark, folder).threshold_scores
+    return _card(spark, folder, cfg).threshold_scores
 
 
 # ---- payment ---------------------------------------------------------------------------
-def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def group_sizes(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Registered list per network and the mean over networks."""
-    return _card(spark, folder).group_sizes
+    return _card(spark, folder, cfg).group_sizes
 
 
-def list_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+def list_adjustment(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Size adjustment per network: its list relative to the mean."""
-    return _card(spark, folder).list_adjustment
+    return _card(spark, folder, cfg).list_adjustment
 
 
-def national_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+def national_prevalence(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Pooled denominator over pooled list per period and indicator."""
-    return _card(spark, folder).national_prevalence
+    return _card(spark, folder, cfg).national_prevalence
 
 
-def prevalence_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+def prevalence_adjustment(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Prevalence adjustment per network cell against national prevalence."""
-    return _card(spark, folder).prevalence_adjustment
+    return _card(spark, folder, cfg).prevalence_adjustment
 
 
-def payouts(spark: SparkSession, folder: str) -> DataFrame:
+def payouts(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Earned, projected and budgeted money per network cell, with the score band."""
-    return _card(spark, folder).payouts
+    return _card(spark, folder, cfg).payouts
 
 
-def performance_facts(spark: SparkSession, folder: str) -> DataFrame:
+def performance_facts(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """The flagship fact table: counts, rates, projections, scores, adjustments and money per network cell."""
-    return _card(spark, folder).performance
+    return _card(spark, folder, cfg).performance
 
 
-def payout_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def payout_by_region(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Money rolled up to region per period and indicator."""
-    return _card(spark, folder).payout_by_region
+    return _card(spark, folder, cfg).payout_by_region
 
 
-def score_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def score_band_histogram(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Network cells per score band, period and indicator."""
-    return _card(spark, folder).score_band_histogram
+    return _card(spark, folder, cfg).score_band_histogram
 
 
 # ---- quality ---------------------------------------------------------------------------
-def quality_facts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_facts(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Zero and NULL flags per practice, indicator and recent period, stored."""
-    return _stored(spark, _card(spark, folder).quality_facts, "fact_data_quality")
+    return _stored(spark, _card(spark, folder, cfg).quality_facts, "fact_data_quality")
 
 
-def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+def quality_summary(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Counts of the quality flags per network, period and indicator."""
-    return _card(spark, folder).quality_summary
+    return _card(spark, folder, cfg).quality_summary
 
 
 # ---- whole report ----------------------------------------------------------------------
-def monthly_report_build(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_report_build(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Builds and stores all three facts and five dimensions; returns a manifest of them.
     The clean cells and the network panel are checkpointed once and shared by every table."""
     from scorecard.plans import report
 
-    card = _card(spark, folder, materialize=True)
+    card = _card(spark, folder, cfg, materialize=True)
     paths = report.build_report(card, run_folder(spark, "report"))
     return report.manifest(spark, paths)
 
 
-def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_report_csv(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Builds the report and exports each table as headered CSV; the manifest is read from the files."""
     from scorecard.plans import report
 
-    card = _card(spark, folder, materialize=True)
+    card = _card(spark, folder, cfg, materialize=True)
     paths = report.build_report(card, run_folder(spark, "report"))
     csv_dir = run_folder(spark, "export")
     exported = report.export_report(spark, paths, csv_dir)
     return report.manifest(spark, exported, fmt="csv")
 
 
-def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def historical_backfill(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Performance facts recomputed at every past report date of the history."""
     from scorecard.plans.backfill import backfill
     from scorecard.sources.tables import read_tables
 
     out = f"{run_folder(spark, 'backfill')}/fact_performance_history"
-    return backfill(spark, read_tables(spark, folder), out)
+    return backfill(spark, read_tables(spark, folder), out, cfg=cfg)
 
 
 # ---- streams ---------------------------------------------------------------------------
@@ -344,42 +350,94 @@ def _landed(folder: str) -> str:
     return f"{folder.rstrip('/')}/submission[s].parquet"
 
 
-def streaming_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_submission_intake(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Streams the landed extract into the history store and returns the stored history."""
     from scorecard.streaming import intake
 
     base = run_folder(spark, "intake")
-    intake.run_intake(spark, _landed(folder), f"{base}/history", f"{base}/checkpoint")
+    intake.run_intake(spark, _landed(folder), f"{base}/history", f"{base}/checkpoint", cfg)
     return intake.intake_history(spark, f"{base}/history")
 
 
-def streaming_clean_measures(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_clean_measures(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Streams the landed extract into continuously upserted practice cell totals."""
     from scorecard.streaming import cell_totals
 
     base = run_folder(spark, "cell_totals")
     dictionary = read_table(spark, folder, "measure_dictionary")
-    cell_totals.run_cell_totals(spark, _landed(folder), dictionary, f"{base}/cells", f"{base}/checkpoint")
+    cell_totals.run_cell_totals(spark, _landed(folder), dictionary, f"{base}/cells", f"{base}/checkpoint", cfg)
     return cell_totals.stored_cells(spark, f"{base}/cells")
 
 
 # ---- analyses over the report ----------------------------------------------------------
-def projection_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def projection_backtest(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """How close each past report date's year-end projection came to the rate reached."""
-    from scorecard.sources.tables import read_tables
-
-    tables = read_tables(spark, folder)
-    current = Scorecard(spark, tables, materialize=True)
-    history = Scorecard(spark, tables, materialize=True, report_dates=current.periods)
-    return analysis.projection_backtest(history.projected, current.group_achievement)
+    return analysis.projection_backtest(_card(spark, folder, cfg, materialize=True, every_period=True).projected)
 
 
-def supplier_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_quality_summary(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Quality flags of the latest periods per clinical system supplier."""
-    card = _card(spark, folder)
+    card = _card(spark, folder, cfg)
     return analysis.supplier_quality_summary(card.quality_facts, card.tables["system_suppliers"])
 
 
-def network_payout_trend(spark: SparkSession, folder: str) -> DataFrame:
+def network_payout_trend(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
     """Each network's earned and budgeted money across every period, with year-to-date totals."""
-    return analysis.network_payout_trend(_card(spark, folder).performance)
+    return analysis.network_payout_trend(_card(spark, folder, cfg).performance)
+
+
+# ---- reviews ---------------------------------------------------------------------------
+def national_reconciliation(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Counts pooled from practice submissions against the published national counts."""
+    card = _card(spark, folder, cfg)
+    published = analysis.parse_national_counts(card.tables["national_counts"])
+    return reviews.national_reconciliation(published, card.practice_exception_rates)
+
+
+def suspicious_counts(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Practice counts to query with the practice."""
+    return reviews.suspicious_counts(_card(spark, folder, cfg).period_cells(None))
+
+
+def patients_to_target(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Further patients and open money of each network in the latest period."""
+    card = _card(spark, folder, cfg)
+    return reviews.patients_to_target(card.priced_by_date, max(card.periods, default=None))
+
+
+def submission_punctuality(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """How often each practice sent each indicator in time for the first extract, later or never."""
+    card = _card(spark, folder, cfg)
+    t, extracts = card.tables, read_table(spark, folder, "extracts")
+    return reviews.submission_punctuality(
+        card.scoped, t["measure_dictionary"], t["scheme_rules"], card.member_rows, extracts,
+        card.indicators, card.report_date, card.cfg,
+    )
+
+
+def year_end_settlement(
+    spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, year_end: int = REFRESH_CUTOFF
+) -> DataFrame:
+    """What each network earned at the year end, with the organisation and lists of that day; stored."""
+    card = _card(spark, folder, cfg, report_dates=[year_end])
+    card.tables["list_sizes"] = reviews.sizes_as_of(read_table(spark, folder, "list_size_history"), [year_end])
+    settled = reviews.year_end_settlement(card.priced_by_date, card.members, year_end)
+    return _stored(spark, settled, "settlement")
+
+
+def payout_change_drivers(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Each network's change in payout since the period before, by what caused it."""
+    card = _card(spark, folder, cfg)
+    history = read_table(spark, folder, "list_size_history")
+    return reviews.payout_change_drivers(
+        card.scored_by_date, card.panel_by_date, card.members, history, card.tables["scheme_rules"],
+        card.periods, card.indicators, card.cfg,
+    )
+
+
+def restated_figures(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Each period's network figures in its first extract and now."""
+    card, extracts = _card(spark, folder, cfg), read_table(spark, folder, "extracts")
+    first = reviews.first_accepted(card.scoped, card.tables["measure_dictionary"], extracts, card.cfg)
+    facts = panel.labelled_facts(first, card.tables["scheme_rules"], card.member_rows)
+    return reviews.restated_figures(card.group_panel, panel.roll_up(facts), extracts)

@@ -96,13 +96,13 @@ def growth_factor_calibration(trend: DataFrame, year_start: int, year_end: int,
     )
 
 
-def projection_backtest(projected: DataFrame, actual: DataFrame, start_month: int = 4) -> DataFrame:
+def projection_backtest(projected: DataFrame, start_month: int = 4) -> DataFrame:
     """Each report date's projected year-end rate per network and indicator against the rate
-    the network actually reached in the last period of that fiscal year.
+    that the network reached in the last period of that fiscal year, as reported on that date.
 
-    ``projected`` holds the report-date-keyed projection (rows at offset 0 carry it);
-    ``actual`` holds (ach_date, network_cd, ind_code, rate) over the whole history. Report
-    dates whose year end is not yet in the history have no row.
+    ``projected`` holds the report-date-keyed projection (rows at offset 0 carry it). Networks
+    that have closed or changed members since keep the rate of the time. Report dates whose
+    year end is no report date have no row.
     """
     from scorecard.functions import fiscal_year, fiscal_year_end
 
@@ -116,7 +116,7 @@ def projection_backtest(projected: DataFrame, actual: DataFrame, start_month: in
         "proj",
         "proj_uncapped",
     )
-    reached = actual.select(
+    reached = projected.where(F.col("ach_date") == F.col("as_of")).select(
         F.col("ach_date").alias("year_end"), "network_cd", "ind_code", F.col("rate").alias("actual")
     )
     return made.join(reached, ["year_end", "network_cd", "ind_code"], "inner").select(
@@ -134,7 +134,7 @@ def projection_backtest(projected: DataFrame, actual: DataFrame, start_month: in
 
 def supplier_quality_summary(quality: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Quality flags per (period, clinical system supplier, indicator): practices, rows and
-    the rows without a numerator, without a denominator or with a zero denominator."""
+    the rows whose numerator or denominator is missing or zero."""
     systems = suppliers.select("practice_cd", "supplier_nm").distinct()
 
     def count_true(c):
@@ -148,6 +148,7 @@ def supplier_quality_summary(quality: DataFrame, suppliers: DataFrame) -> DataFr
             F.count_distinct("practice_cd").alias("practices"),
             F.count(F.lit(1)).alias("rows"),
             count_true("num_null"),
+            count_true("num_zero"),
             count_true("den_null"),
             count_true("den_zero"),
         )

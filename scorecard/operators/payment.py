@@ -15,10 +15,11 @@ def group_sizes(members: DataFrame, list_sizes: DataFrame, dates: int) -> DataFr
     """Per (report date, network): its list -- the sum over its members' list size rows (any
     sex or age, repeats counted), NULL when none is known -- and the mean list over the
     networks of that date with a known list. ``dates`` bounds the per-date means, which are
-    broadcast back."""
-    sizes = list_sizes.select("practice_cd", F.col("patients").cast("long").alias("list_size"))
+    broadcast back. List sizes that have an ``as_of`` of their own count for that date only."""
+    keys = [c for c in ("as_of", "practice_cd") if c in list_sizes.columns]
+    sizes = list_sizes.select(*keys, F.col("patients").cast("long").alias("list_size"))
     lists = (
-        members.join(sizes, "practice_cd", "left")
+        members.join(sizes, keys, "left")
         .groupBy("as_of", "network_cd")
         .agg(F.sum("list_size").cast("long").alias("network_list"))
     )
@@ -72,7 +73,8 @@ def with_payouts(df: DataFrame, scheme: DataFrame, cfg: SchemeConfig) -> DataFra
     """Adds payout, projected payout, budget and the score band.
 
     base = points x list_adj x prev_adj x point_value; payout = score x base,
-    payout_proj = score_proj x base, budget = budget_share x base.
+    payout_proj = score_proj x base, budget = budget_share x base. ``base`` stays, and
+    ``worth`` = points x point_value, the money before both adjustments.
     """
     pts = bounded_broadcast(
         scheme.select(
@@ -85,16 +87,16 @@ def with_payouts(df: DataFrame, scheme: DataFrame, cfg: SchemeConfig) -> DataFra
     base = F.col("_points") * F.col("list_adj") * F.col("prev_adj") * F.col("_point_value")
     return (
         df.join(pts, "ind_code", "left")
-        .withColumn("_base", base)
+        .withColumns({"base": base, "worth": F.col("_points") * F.col("_point_value")})
         .withColumns(
             {
-                "payout": F.col("score") * F.col("_base"),
-                "payout_proj": F.col("score_proj") * F.col("_base"),
-                "budget": F.lit(cfg.budget_share) * F.col("_base"),
+                "payout": F.col("score") * F.col("base"),
+                "payout_proj": F.col("score_proj") * F.col("base"),
+                "budget": F.lit(cfg.budget_share) * F.col("base"),
                 "band": score_band("score"),
             }
         )
-        .drop("_points", "_point_value", "_base")
+        .drop("_points", "_point_value")
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from scorecard.config import SchemeConfig
 from scorecard.functions import flag_or_number
@@ -36,15 +37,16 @@ CELL_KEYS = ("ach_date", "org_code", "src_code")
 
 def scope_submissions(raw: DataFrame, cfg: SchemeConfig) -> DataFrame:
     """Typed, scoped history: allow-listed codes and periods (exact text), columns by name,
-    the value parsed by :func:`flag_or_number`. Repeated rows stay repeated.
+    the value parsed by :func:`flag_or_number` unless it is a number already, as in a stored
+    history. Repeated rows stay repeated.
 
     Both filters are ``IN`` lists on plain columns, so they reach the Parquet scan as pushed
     filters (and prune partitions when the history is partitioned by period).
     """
-    cols = [
-        flag_or_number(F.col("value").cast("string")).alias("value") if c == "value" else F.col(c)
-        for c in SUBMISSION_COLUMNS
-    ]
+    value = F.col("value")
+    if not isinstance(raw.schema["value"].dataType, NumericType):
+        value = flag_or_number(value)
+    cols = [value.cast("double").alias("value") if c == "value" else F.col(c) for c in SUBMISSION_COLUMNS]
     return raw.where(
         F.col("src_code").isin(*cfg.ingest_codes) & F.col("ach_date").isin(*cfg.ingest_periods)
     ).select(*cols)
@@ -74,6 +76,13 @@ def classify_measures(df: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -
     return df.join(lookup, ["src_code", "field_name"], "inner")
 
 
+def label_measures(df: DataFrame, dictionary: DataFrame, types: tuple[str, ...] = ("NUM", "DEN", "PCA")) -> DataFrame:
+    """Adds ``is_measure``: whether the dictionary lists the row's code and label as a count."""
+    listed = measure_lookup(dictionary, types).select("src_code", "field_name", F.lit(True).alias("_listed")).distinct()
+    joined = df.join(bounded_broadcast(listed, dictionary), ["src_code", "field_name"], "left")
+    return joined.select(*df.columns, F.coalesce("_listed", F.lit(False)).alias("is_measure"))
+
+
 def exclude_labels(df: DataFrame, labels: tuple[str, ...]) -> DataFrame:
     """Drops known-bad labels by exact, null-safe comparison."""
     if not labels:
@@ -118,9 +127,9 @@ def clean_measures(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig)
     return pivot_measures(counted_rows(scoped, dictionary, cfg), cfg)
 
 
-def filter_period(cells: DataFrame, period: int | None = None) -> DataFrame:
-    """The cells of one period, or all cells when no period is given."""
-    return cells if period is None else cells.where(F.col("ach_date") == period)
+def filter_period(rows: DataFrame, period: int | None = None) -> DataFrame:
+    """The rows of one period, or all rows when no period is given."""
+    return rows if period is None else rows.where(F.col("ach_date") == period)
 
 
 def report_date(scoped: DataFrame) -> DataFrame:

@@ -70,13 +70,16 @@ class Scorecard:
         cfg: SchemeConfig | None = None,
         materialize: bool = False,
         report_dates: Sequence[int] | None = None,
+        every_period: bool = False,
     ):
         """``report_dates`` lists past report dates to compute the network-level report for,
-        all in one plan keyed by ``as_of``; by default there is one, the current report date."""
+        all in one plan keyed by ``as_of``; with ``every_period`` they are all periods that have
+        clean cells. By default there is one, the current report date."""
         self.spark = spark
         self.tables = tables
         self.cfg = cfg or SchemeConfig()
         self.materialize = materialize
+        self.every_period = every_period
         self._report_dates = None if report_dates is None else sorted(int(d) for d in report_dates)
 
     @classmethod
@@ -107,13 +110,18 @@ class Scorecard:
         return subs.scope_submissions(self.tables["submissions"], self.cfg)
 
     @cached_property
-    def report_date(self) -> int:
+    def report_date(self) -> int | None:
+        """The latest period of the scoped history; None if it has no rows."""
         return subs.report_date_value(self.scoped)
 
     @cached_property
     def report_dates(self) -> list[int]:
         """Report dates of the network-level report (oldest first)."""
-        return self._report_dates if self._report_dates is not None else [self.report_date]
+        if self._report_dates is not None:
+            return self._report_dates
+        if self.every_period:
+            return sorted(self.periods)
+        return [] if self.report_date is None else [self.report_date]
 
     @cached_property
     def counted(self) -> DataFrame:
@@ -124,6 +132,11 @@ class Scorecard:
         """Clean practice cells: (ach_date, org_code, src_code) -> num, den, pca."""
         return self._keep(subs.pivot_measures(self.counted, self.cfg))
 
+    def period_cells(self, period: int | None) -> DataFrame:
+        """The clean cells of one period (all, without one): only its rows are read."""
+        scoped = subs.filter_period(self.scoped, period)
+        return subs.clean_measures(scoped, self.tables["measure_dictionary"], self.cfg)
+
     @cached_property
     def periods(self) -> list[int]:
         """Distinct periods with clean cells, newest first (bounded by the ingest allow-list)."""
@@ -210,17 +223,20 @@ class Scorecard:
         return payment.national_prevalence(self.panel_by_date, self.sizes_by_date)
 
     @cached_property
-    def performance_by_date(self) -> DataFrame:
-        """The flagship fact table for every report date, with its ``as_of``."""
+    def priced_by_date(self) -> DataFrame:
+        """Scored cells with adjustments and money, also what a full score would earn (``base``)."""
         adjusted = payment.with_adjustments(
             self.scored_by_date,
             self.sizes_by_date,
             self.prevalence_by_date,
             self._calendar_rows * max(len(self.indicators), 1),
         )
-        return payment.with_payouts(adjusted, self.tables["scheme_rules"], self.cfg).select(
-            "as_of", *PERFORMANCE_COLUMNS
-        )
+        return payment.with_payouts(adjusted, self.tables["scheme_rules"], self.cfg)
+
+    @cached_property
+    def performance_by_date(self) -> DataFrame:
+        """The flagship fact table for every report date, with its ``as_of``."""
+        return self.priced_by_date.select("as_of", *PERFORMANCE_COLUMNS)
 
     # ---- products of the current report (one report date) ------------------------------
     @cached_property

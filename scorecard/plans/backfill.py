@@ -27,9 +27,7 @@ def backfill(
     projections from its own latest periods. A rerun replaces the dates it recomputes.
     """
     cfg = cfg or SchemeConfig()
-    if dates is None:
-        dates = Scorecard(spark, tables, cfg, materialize=True).periods
-    card = Scorecard(spark, tables, cfg, materialize=True, report_dates=dates)
+    card = Scorecard(spark, tables, cfg, materialize=True, report_dates=dates, every_period=dates is None)
     (
         by_partition(card.performance_by_date, "as_of")
         .write.mode("overwrite")

@@ -70,7 +70,9 @@ def manifest(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -
     """One row per written table: its name, row count (read back from storage) and path."""
     frames = []
     for name, path in paths.items():
-        reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+        reader = spark.read
+        if fmt == "csv":
+            reader = reader.options(header=True, multiLine=True, escape='"')
         df = reader.format(fmt).load(path)
         frames.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorecard.config import SchemeConfig
 from scorecard.functions import null_token
+from scorecard.operators.submissions import scope_submissions
 
 # Typed history schema: the twelve extract columns with the value parsed.
 HISTORY_SCHEMA = T.StructType(
@@ -58,13 +60,27 @@ def select_positions(df: DataFrame, positions: dict[int, str]) -> DataFrame:
 def read_extract_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Raw submission extracts read as text and matched **by column name**: extra columns are
     ignored and missing ones come back NULL, whatever the column order in each file."""
-    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    present = set(df.columns)
-    cols = [
-        (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
-        for c in EXTRACT_SCHEMA.fieldNames()
-    ]
-    return df.select(*cols).withColumn("ach_date", F.trim("ach_date").try_cast("int"))
+    df = read_csv_by_name(spark, path, EXTRACT_SCHEMA.fieldNames())
+    return df.withColumn("ach_date", F.trim("ach_date").try_cast("int"))
+
+
+def read_csv_by_name(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The named columns, as text, of headered CSV files that may each have another column order.
+
+    Spark takes the header of one file for all that it reads together, so files are read in
+    groups of equal headers; finding these takes one small read for each file. An empty field
+    is NULL and a quoted empty one is empty text. Without files the result is empty.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True)
+    files = spark.read.format("binaryFile").load(path).select("path").collect()  # lists, reads no content
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(f.path for f in files):
+        alike.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    out = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    for header, group in alike.items():
+        df = reader.csv(group)
+        out = out.unionByName(df.select(*[df[c] if c in header else F.lit(None).cast("string").alias(c) for c in columns]))
+    return out
 
 
 def by_partition(df: DataFrame, *cols: str) -> DataFrame:
@@ -91,6 +107,11 @@ def append_submissions(df: DataFrame, history: str) -> None:
     store_load(df, history, f"batch-{uuid.uuid4().hex}")
 
 
+def load_extracts(spark: SparkSession, path: str | Sequence[str], history: str, cfg: SchemeConfig | None = None) -> None:
+    """Appends the scoped, typed rows of CSV extracts to the history."""
+    append_submissions(scope_submissions(read_extract_csv(spark, path), cfg or SchemeConfig()), history)
+
+
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The stored history with its declared schema, columns in extract order."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(history).select(*HISTORY_COLUMNS)

@@ -2,82 +2,52 @@
 
 A streaming aggregation keeps one state row per (period, practice, code) in the state store;
 with ``update`` output each micro-batch emits the cells it changed, with their new totals.
-``foreachBatch`` upserts them into a Parquet table partitioned by period and a hash bucket
-of the cell, rewriting only the partitions that hold changed cells. Emitted rows carry
-totals, not increments, so replaying a batch after a failure writes the same values again:
-the upsert is idempotent, and the checkpoint lets a stopped job resume where it left off.
+Each micro-batch is stored in a partition of its own, and the latest total of a cell counts.
+No stored row is ever read to write another, so a batch that is replayed after a failure
+replaces its own partition and nothing else, and a stopped job resumes where it left off.
 
 No watermark is set: a row may arrive for any old period and must still update its cell, so
-the state holds every cell seen (one small row per cell, kept in the state store on disk).
+the state holds every cell seen. Spark's default state store keeps it in executor memory; for
+many cells set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecard.config import SchemeConfig
 from scorecard.operators.submissions import CELL_KEYS, counted_rows, pivot_measures, scope_submissions
-from scorecard.sources.files import by_partition
 from scorecard.streaming.intake import landed_stream
 
-CELL_COLUMNS = (*CELL_KEYS, "num", "den", "pca")
-BUCKET = "cell_bucket"
-
-
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("org_code", "src_code"), F.lit(buckets)).cast("int"))
+TOTALS = ("num", "den", "pca")
+STORED = "ach_date int, org_code string, src_code string, num double, den double, pca double, batch long"
 
 
-def upsert_cells(changed: DataFrame, table: str, buckets: int) -> None:
-    """Replaces the stored rows of the changed cells (NULL keys match NULL keys) and keeps
-    every other row; only the (period, bucket) partitions holding changed cells are written."""
-    spark = changed.sparkSession
-    changed = with_bucket(changed.select(*CELL_COLUMNS), buckets)
-    touched = changed.select("ach_date", BUCKET).distinct().collect()
-    if not touched:
-        return
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException as e:
-        # Only a table that isn't there yet may be started anew; any other fault fails the batch.
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
-    if stored is not None:
-        cond = reduce(
-            lambda a, b: a | b,
-            [(F.col("ach_date") == r["ach_date"]) & (F.col(BUCKET) == r[BUCKET]) for r in touched],
-        )
-        old = stored.where(cond).select(*CELL_COLUMNS, BUCKET)
-        keys = [old[k].eqNullSafe(changed[k]) for k in CELL_KEYS]
-        kept = old.join(changed, reduce(lambda a, b: a & b, keys), "left_anti")
-        # The partitions being replaced are also being read: materialise first in the shared
-        # checkpoint folder so the overwrite never reads what it deletes.
-        merged = kept.unionByName(changed).checkpoint(eager=True)
-    else:
-        merged = changed
+def store_totals(changed: DataFrame, table: str, batch: int) -> None:
+    """Stores the new totals of the cells that a micro-batch changed, in place of what an
+    earlier attempt at the same batch left."""
     (
-        by_partition(merged, "ach_date", BUCKET)
+        changed.select(*CELL_KEYS, *TOTALS, F.lit(batch).cast("long").alias("batch"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ach_date", BUCKET)
+        .partitionBy("batch")
         .parquet(table)
     )
 
 
-def _apply(batch: DataFrame, table: str, buckets: int) -> None:
-    """Upserts one micro-batch. The batch is read twice (touched partitions, then the write),
-    so it is persisted for the upsert instead of recomputing the micro-batch."""
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        upsert_cells(batch, table, buckets)
-    finally:
-        batch.unpersist()
+def stored_cells(spark: SparkSession, table: str) -> DataFrame:
+    """The latest total of every cell."""
+    latest = F.max_by(F.struct(*TOTALS), "batch").alias("latest")
+    stored = spark.read.schema(STORED).parquet(table)
+    return stored.groupBy(*CELL_KEYS).agg(latest).select(*CELL_KEYS, "latest.*")
+
+
+def compact_cells(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
+    """Writes the latest totals to the new folder ``snapshot``, where the stopped stream can go
+    on with its own checkpoint: its batches are all later than the snapshot."""
+    store_totals(stored_cells(spark, table), snapshot, -1)
+    return stored_cells(spark, snapshot)
 
 
 def run_cell_totals(
@@ -87,31 +57,21 @@ def run_cell_totals(
     table: str,
     checkpoint: str,
     cfg: SchemeConfig | None = None,
-    buckets: int = 4,
     max_files: int | None = None,
     once: bool = True,
 ):
-    """Keeps the stored cell table equal to the clean cells of everything landed so far.
-
-    ``buckets`` is fixed when the table is created. Size it so that one (period, bucket)
-    partition holds about one file's worth of cells (say 128 MB): fewer buckets write fewer,
-    larger files; more buckets make the rewrite for a late row smaller.
-    """
+    """Keeps the stored cell table equal to the clean cells of everything landed so far. A table
+    belongs to one checkpoint."""
     cfg = cfg or SchemeConfig()
     scoped = scope_submissions(landed_stream(spark, source, max_files), cfg)
     totals = pivot_measures(counted_rows(scoped, dictionary, cfg), cfg)
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: _apply(batch, table, buckets))
+        .foreachBatch(lambda changed, batch: store_totals(changed, table, batch))
     )
     if once:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
     return writer.start()
-
-
-def stored_cells(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted cell table without its bucket column."""
-    return spark.read.parquet(table).select(*CELL_COLUMNS)

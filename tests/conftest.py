@@ -31,7 +31,7 @@ def spark():
 
 def duck_for(folder: str):
     con = duckdb.connect()
-    for t in INPUT_TABLES:
+    for t in (*INPUT_TABLES, "extracts", "list_size_history"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -52,9 +52,9 @@ def test_cell_totals_match_batch_cells_with_late_rows(spark):
     base = tempfile.mkdtemp(prefix="cells-")
     landing, table, checkpoint = f"{base}/landing", f"{base}/cells", f"{base}/checkpoint"
     land(spark, landing, first, 2)
-    cell_totals.run_cell_totals(spark, landing, dictionary, table, checkpoint, buckets=4, max_files=1)
+    cell_totals.run_cell_totals(spark, landing, dictionary, table, checkpoint, max_files=1)
     land(spark, landing, later, 2)
-    cell_totals.run_cell_totals(spark, landing, dictionary, table, checkpoint, buckets=4)
+    cell_totals.run_cell_totals(spark, landing, dictionary, table, checkpoint)
     batch = Scorecard.from_folder(spark, source("odd")).cells
     assert_same_rows(rows_of_spark(cell_totals.stored_cells(spark, table)), rows_of_spark(batch))
 
@@ -120,7 +120,7 @@ def test_projection_backtest_agrees_with_backfill_and_actual_rates(spark):
     current = Scorecard(spark, tables)
     past = [p for p in current.periods if p <= 20230331][:3]
     history = Scorecard(spark, tables, report_dates=past)
-    test = analysis.projection_backtest(history.projected, current.group_achievement).collect()
+    test = analysis.projection_backtest(history.projected).collect()
     assert test, "dates before the closed year end must have rows"
     proj = {
         (r["as_of"], r["network_cd"], r["ind_code"]): r["proj"]
@@ -128,7 +128,9 @@ def test_projection_backtest_agrees_with_backfill_and_actual_rates(spark):
     }
     actual = {
         (r["network_cd"], r["ind_code"]): r["rate"]
-        for r in current.group_achievement.where(F.col("ach_date") == 20230331).collect()
+        for r in Scorecard(spark, tables, report_dates=[20230331])
+        .performance_by_date.where(F.col("ach_date") == 20230331)
+        .collect()
     }
     for r in test:
         assert r["year_end"] == 20230331 and r["fiscal_year"] == "22/23"
