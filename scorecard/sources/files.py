@@ -71,7 +71,8 @@ def read_csv_by_name(spark: SparkSession, path: str | Sequence[str], columns: Se
     groups of equal headers; finding these takes one small read for each file. An empty field
     is NULL and a quoted empty one is empty text. Without files the result is empty.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True)
+    # Spark reads fields equal to ``nullValue`` as NULL, quoted ones too, so it must be no real text.
+    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue="\0", emptyValue="")
     files = spark.read.format("binaryFile").load(path).select("path").collect()  # lists, reads no content
     alike: dict[tuple[str, ...], list[str]] = {}
     for file in sorted(f.path for f in files):
