@@ -27,6 +27,8 @@ from scorecard.llm.tables import stored
 GROUP, EXCHANGES = 2_000, 8
 #: Pieces between spaces that a worker remembers, and rows that it handles at once.
 REMEMBERED, ROWS = 400_000, 256
+#: New pieces that are encoded together.
+TOGETHER = 512
 
 
 class Ids:
@@ -37,25 +39,46 @@ class Ids:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that start with a space
+        self.opens[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes | None] = {}
 
     def _fresh(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it. Words are encoded many at once and parted
+        where a token starts with a space; if that doesn't give one part a word, each alone."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) != len(words) or starts[0]:
+            return self._fresh([" " + w for w in words])
+        flat, ends = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
+        return [flat[i:j] for i, j in zip(ends, ends[1:])]
+
     def of(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").split(" ") for t in texts]
         new = set().union(*(words[1:] for words in split))
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-        new = [w for w in new if w not in self.known]
+        new -= self.known.keys()
         # White space after a space may belong together with it, so such texts are done whole.
-        whole = [not w or w[0].isspace() for w in new]
-        self.known |= zip(new, (None if odd else ids for ids, odd in zip(self._fresh([" " + w for w in new]), whole)))
+        odd = {w for w in new if not w or w[0].isspace()}
+        self.known |= dict.fromkeys(odd)
+        new = list(new - odd)
+        for at in range(0, len(new), TOGETHER):
+            part = new[at : at + TOGETHER]
+            self.known |= zip(part, self._of_words(part))
         first, out = self._fresh([words[0] for words in split]), []
         for text, words, start in zip(texts, split, first):
-            ids = [start, *map(self.known.__getitem__, words[1:])]
-            out.append(self._fresh([text])[0] if None in ids else b"".join(ids))
+            try:
+                out.append(start + b"".join(map(self.known.__getitem__, words[1:])))
+            except TypeError:  # a piece that isn't known by itself
+                out.append(self._fresh([text])[0])
         return out
 
 
