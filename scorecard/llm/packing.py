@@ -12,6 +12,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,12 @@ class Ids:
         return out
 
 
+@lru_cache(maxsize=1)
+def ids_by(source: str) -> Ids:
+    """The tokenizer, which a worker keeps with the words it knows from one task to the next."""
+    return Ids(source)
+
+
 def token_pieces(docs: DataFrame, path: str, end: int, capacity: int, id_: str = "doc_id", text: str = "text") -> DataFrame:
     """The token ids of each text and the id ``end``, in pieces of at most ``capacity`` ids.
 
@@ -99,7 +106,7 @@ def token_pieces(docs: DataFrame, path: str, end: int, capacity: int, id_: str =
     schema = to_arrow_schema(out)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Ids(source.value)
+        tokenizer = ids_by(source.value)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part, rows = batch.slice(at, ROWS), []
