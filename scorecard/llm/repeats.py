@@ -126,7 +126,10 @@ EMITTED_SQL = "_unit long, bucket long, keys binary, per_key binary, grams binar
 
 def _compare(table: pa.Table) -> pa.Table:
     """For each unit, a bit for each of its windows here: does a smaller document have it too?"""
-    joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+    def joined(name: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
     keys, per_key, grams = joined("keys", "u4"), joined("per_key", "u4"), joined("grams", "u4")
     owners = table["docs"].combine_chunks().flatten().fill_null(np.iinfo(np.int64).max).to_numpy()
     docs = np.repeat(owners, table["per_doc"].combine_chunks().flatten().to_numpy())

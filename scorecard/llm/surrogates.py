@@ -80,7 +80,10 @@ def _name(value: Column, key: Column, female: Column) -> Column:
 
         def letter(n: Column) -> Column:
             at = F.conv(F.substring(code, n * 4 + 1, F.lit(4)), 16, 10).cast("int")
-            pick = lambda letters: F.substring(F.lit(letters), at % len(letters) + 1, F.lit(1))
+
+            def pick(letters: str) -> Column:
+                return F.substring(F.lit(letters), at % len(letters) + 1, F.lit(1))
+
             return F.when(n % 2 == 0, F.when(cyrillic, pick("бвгдклмнпрст")).otherwise(pick("bdfgklmnprstv"))).otherwise(
                 F.when(cyrillic, pick("аеиоу")).otherwise(pick("aeiou"))
             )
