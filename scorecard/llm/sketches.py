@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words of a shingle, one in how many hashes is kept, and the number that is kept in any case.
-WORDS, ONE_IN, LEAST = 5, 32, 16
+WORDS, ONE_IN, LEAST = 5, 4, 128
 #: Ranges of ids in which documents find the one that follows.
 RANGES = 512
 
@@ -43,8 +43,9 @@ def add_sketch(docs: DataFrame, text: str, into: str) -> DataFrame:
 def containment(one: Column, other: Column) -> Column:
     """The estimated share of the first text's shingles that the other has, from 0 to 1.
 
-    Only hashes up to where both sketches are complete count. Two texts without words are alike;
-    one without words shares nothing with other texts.
+    Only hashes up to where both sketches are complete count. If the first text has none there,
+    which happens to texts of a few words next to long ones, the share is unknown: null. Two texts
+    without words are alike; one without words shares nothing with other texts.
     """
 
     def reach(s: Column) -> Column:
@@ -55,7 +56,7 @@ def containment(one: Column, other: Column) -> Column:
     seen = F.size(F.filter(one, lambda h: h <= to))
     both = F.size(F.filter(F.array_intersect(one, other), lambda h: h <= to))
     return (
-        F.when(one == other, 1.0).when((F.size(one) == 0) | (F.size(other) == 0) | (seen == 0), 0.0).otherwise(both / seen)
+        F.when(one == other, 1.0).when((F.size(one) == 0) | (F.size(other) == 0), 0.0).when(seen > 0, both / seen)
     )
 
 
