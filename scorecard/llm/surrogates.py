@@ -20,7 +20,23 @@ NAME = rf"(?:{FEMALE}|{MALE})\.?\x20\p{{Lu}}\p{{Ll}}+(?:\x20\p{{Lu}}\p{{Ll}}+)?"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 ACCOUNT = r"[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?"
-PHONE = r"(?:\+?\d{1,3}[\x20.-]?)?\(\d{2,4}\)[\x20.-]?\d{3,4}[\x20.-]?\d{3,4}|\+\d{1,3}(?:[\x20.-]?\d{2,4}){2,5}|\d{3}[.-]\d{3}[.-]\d{4}"
+GAP = r"[\x20.-]"
+#: What follows the area code of a national number that starts with 0; a slash may stand between them.
+TRUNK = rf"(?:{GAP}|\x20?/\x20?)"
+PHONE = "|".join(
+    [
+        rf"(?:\+?\d{{1,3}}{GAP}?)?\(\d{{2,4}}\){GAP}?(?:\d{{3,4}}{GAP}?\d{{3,4}}|\d{{2,3}}(?:{GAP}\d{{2}}){{2,3}})",
+        # A country code; the area code may have one digit, or a 0 in brackets before it.
+        rf"(?:\+\d{{1,3}}|00\x20?[1-9]\d{{0,2}}(?={GAP}))(?:{GAP}?\(0\))?(?:{GAP}?\d)?(?:{GAP}?\d{{2,4}}){{2,5}}",
+        rf"(?:[18]{GAP})?\d{{3}}{GAP}\d{{3}}{GAP}\d{{2}}{GAP}?\d{{2}}",
+        # National numbers from 0 on: 01 23 45 67 89, 0171-1234567, 020 7946 0958, 0171 123 45 67. Dates have fewer digits.
+        rf"(?<!\d[.,/-])0[1-9](?:(?:{GAP}\d{{2}}){{4}}|\d?{TRUNK}\d{{6,8}}|\d{{2,3}}{TRUNK}\d{{5,8}}"
+        rf"|\d{{0,3}}{TRUNK}\d{{3,4}}{GAP}\d{{3,4}}|\d{{1,3}}{TRUNK}\d{{2,3}}(?:{GAP}\d{{2}}){{1,2}}{GAP}\d{{2,3}})",
+        # Nine digits without a 0. Three groups of three with spaces are a figure, unless a word before them says otherwise.
+        rf"(?<!\d[.,/-])[6-9]\d(?:\d(?:{GAP}\d{{2}}){{3}}|{GAP}\d{{3}}{GAP}\d{{2}}{GAP}\d{{2}}|\d-\d{{3}}-\d{{3}})",
+        r"[6-9]\d\d\x20\d{3}\x20\d{3}(?<=(?iu:tel|tél|teléfono|tfno|móvil|phone)[.:]{0,2}\x20.{11})",
+    ]
+)
 INSURANCE = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d(?:[\x20-]?\d){12,18}"
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join([NAME, EMAIL, ADDRESS, ACCOUNT, PHONE, INSURANCE, CARD])})(?![\p{{L}}\p{{N}}])"
