@@ -77,7 +77,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_: str = "vec_id", v
     asked = quantized(queries, id_, vector, scale).dropDuplicates(["id"])
     for part in batched(asked.toLocalIterator(), BLOCK):
         frame = pd.DataFrame(part, columns=["id", "v"])
-        best = _search(rows, spark.sparkContext.broadcast(_by_length(frame["id"], frame["v"])), k)
+        block = spark.sparkContext.broadcast(_by_length(frame["id"], frame["v"]))
+        # Written before the next block starts, so that this one can go.
+        best = stored(_search(rows, block, k), "nearest")
+        block.destroy()
         found = best if found is None else found.union(best)
     return found if found is not None else spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
