@@ -53,8 +53,8 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
 def select_positions(df: DataFrame, positions: dict[int, str]) -> DataFrame:
     """Picks columns by position (0-based) and renames them, to conform feeds whose headers
     differ or repeat. Positions are read from the DataFrame's column order."""
-    cols = df.columns
-    return df.select(*[df[cols[i]].alias(name) for i, name in sorted(positions.items())])
+    numbered = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return numbered.select(*[F.col(f"_{i}").alias(name) for i, name in sorted(positions.items())])
 
 
 def read_extract_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

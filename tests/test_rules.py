@@ -163,6 +163,14 @@ def test_score_and_payout_example(spark):
         assert r["band"] == band
 
 
+def test_select_positions_with_repeated_headers(spark):
+    from scorecard.sources import files
+
+    df = spark.createDataFrame([("x", "y", "z")], "a string, b string, c string").toDF("code", "na.me", "code")
+    picked = files.select_positions(df, {2: "last", 0: "first", 1: "name"})
+    assert [r.asDict() for r in picked.collect()] == [{"first": "x", "name": "y", "last": "z"}]
+
+
 def test_select_positions_and_csv_by_name(spark, tmp_path):
     from scorecard.sources import files
 
