@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecard.llm import bpe, packing, repeats, search, secrets, simhash, sketches, surrogates, toxicity, urls
-from scorecard.llm.tables import read
+from scorecard.llm import bpe, merkle, packing, quantization, repeats, retrieval, search, secrets, simhash, sketches, surrogates, toxicity, urls
+from scorecard.llm.tables import read, stored
 
 #: The host and path of each rule, and what it decides.
 URL_RULES = [
@@ -22,6 +23,8 @@ URL_RULES = [
 
 #: The id that ends each document in packed sequences, and how many ids a sequence has.
 END, SEQUENCE = 2, 1024
+#: The same for sequences of related documents.
+END_RELATED, SEQUENCE_RELATED = 1, 2048
 
 
 #: Setting that holds the key of the surrogates; who knows it can tell which value became which.
@@ -79,12 +82,33 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
 
 
+def related_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of related documents."""
+    docs = read(spark, folder, "documents")
+    packed = retrieval.pack_related(docs, vocabulary("word_bpe_49k.json"), END_RELATED, SEQUENCE_RELATED)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product, for every vector whose id 50 divides."""
     vectors = read(spark, folder, "embeddings")
     return search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight half-bytes for every vector, how far it is off, and by label."""
+    found, codebooks = quantization.compress(read(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    found = stored(found, "codes")
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(quantization.codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -95,6 +119,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and the path that proves it; one document in five is checked as if its text had changed case."""
+    docs, columns = read(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = docs.select("doc_id", "source", merkle.digest([F.col(c) for c in columns]).alias("digest"), "lang", "n_chars", "text", changed.alias("changed"))
+    given = F.when(F.col("changed"), merkle.digest([*map(F.col, columns[:-1]), lower])).otherwise(F.col("digest"))
+    leaves = leaves.select("doc_id", "source", "digest", given.alias("given"))
+    found = merkle.manifest(stored(leaves, "digests"), group="source", order="doc_id").proofs()
+    return found.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(F.array_join("proof.siblings", "").cast("binary"), 256).alias("proof_sha256"),
+        merkle.folded(F.col("given"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
