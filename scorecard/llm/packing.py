@@ -1,18 +1,16 @@
 """Packing token runs into sequences of a fixed length, with a certificate of how many are needed.
 
 Partitions pack their runs by best-fit decreasing. Dual feasible functions give a lower bound on
-the sequences that any packing needs. Full sequences are settled; partitions whose sequences have
-gaps exchange the documents in these and pack again, until the total meets the bound or another
-exchange saves nothing.
+the sequences that any packing of a partition's runs needs. A partition that meets its bound is
+settled; the others keep their full sequences, exchange the documents in those with gaps and pack
+again, until all meet their bounds or another exchange saves nothing.
 """
 
 from __future__ import annotations
 
 import math
-import os
-import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,73 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
 from scorecard.llm.tables import stored
+from scorecard.llm.tokens import byte_ids
 
-#: Runs that a partition packs, on average, and how often partitions exchange documents at most.
-GROUP, EXCHANGES = 2_000, 8
-#: Pieces between spaces that a worker remembers, and rows that it handles at once.
-REMEMBERED, ROWS = 400_000, 256
-#: New pieces that are encoded together.
-TOGETHER = 512
-
-
-class Ids:
-    """Ids of texts by a byte-level tokenizer, which never joins a space with what is before it."""
-
-    def __init__(self, source: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that start with a space
-        self.opens[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
-        self.known: dict[str, bytes | None] = {}
-
-    def _fresh(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with a space before it. Words are encoded many at once and parted
-        where a token starts with a space; if that doesn't give one part a word, each alone."""
-        if not words:
-            return []
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        starts = np.flatnonzero(self.opens[ids])
-        if len(starts) != len(words) or starts[0]:
-            return self._fresh([" " + w for w in words])
-        flat, ends = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
-        return [flat[i:j] for i, j in zip(ends, ends[1:])]
-
-    def of(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").split(" ") for t in texts]
-        new = set().union(*(words[1:] for words in split))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        new -= self.known.keys()
-        # White space after a space may belong together with it, so such texts are done whole.
-        odd = {w for w in new if not w or w[0].isspace()}
-        self.known |= dict.fromkeys(odd)
-        new = list(new - odd)
-        for at in range(0, len(new), TOGETHER):
-            part = new[at : at + TOGETHER]
-            self.known |= zip(part, self._of_words(part))
-        first, out = self._fresh([words[0] for words in split]), []
-        for text, words, start in zip(texts, split, first):
-            try:
-                out.append(start + b"".join(map(self.known.__getitem__, words[1:])))
-            except TypeError:  # a piece that isn't known by itself
-                out.append(self._fresh([text])[0])
-        return out
-
-
-@lru_cache(maxsize=1)
-def ids_by(source: str) -> Ids:
-    """The tokenizer, which a worker keeps with the words it knows from one task to the next."""
-    return Ids(source)
+#: Runs that a partition packs, on average, and texts that a task encodes at once.
+GROUP, ROWS = 8_000, 256
 
 
 def token_pieces(docs: DataFrame, path: str, end: int, capacity: int, id_: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,13 +43,12 @@ def token_pieces(docs: DataFrame, path: str, end: int, capacity: int, id_: str =
     schema = to_arrow_schema(out)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ids_by(source.value)
+        tokenizer = byte_ids(source.value)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part, rows = batch.slice(at, ROWS), []
                 for doc, ids in zip(part.column(id_).to_pylist(), tokenizer.of(part.column(text).to_pylist())):
-                    ids += end.to_bytes(4, "little")
-                    total, start = len(ids) // 4, 0
+                    ids, total, start = ids.astype("<u4").tobytes() + end.to_bytes(4, "little"), len(ids) + 1, 0
                     for piece in range(-(-total // capacity)):
                         length = capacity if piece or total % capacity == 0 else total % capacity
                         rows.append((doc, piece, start, length, ids[4 * start : 4 * (start + length)]))
@@ -172,11 +108,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         F.raise_error(F.lit(f"length is not from 1 to {capacity}"))
     )
     pieces = stored(pieces.withColumn("length", checked.cast("long")), "pieces")
-    counted = pieces.where(F.col("length") < capacity).groupBy("length").count().collect()  # a row a length
-    counts = np.zeros(capacity + 1, np.int64)
-    for r in counted:
-        counts[r.length] = r["count"]
-    bound = lower_bound(counts)
     full = pieces.where(F.col("length") == capacity).select(
         "*", (F.monotonically_increasing_id() + F.lit(1 << 62)).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
@@ -188,17 +119,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     def packed(turn: int):
         def of(table: pa.Table) -> pa.Table:
-            bins, offsets, room = best_fit(table["length"].to_numpy(), capacity)
+            lengths = table["length"].to_numpy()
+            bins, offsets, room = best_fit(lengths, capacity)
+            certain = len(room) == lower_bound(np.bincount(lengths, minlength=capacity + 1))
             ids = (turn << 56) + (table["_group"][0].as_py() << 24) + bins
-            new = {"sequence_id": ids, "offset": offsets, "_settled": room[bins] == 0}
+            new = {"sequence_id": ids, "offset": offsets, "_settled": certain | (room[bins] == 0)}
             columns = [pa.array(new[f.name]) if f.name in new else table[f.name].cast(f.type) for f in schema]
             return pa.table(columns, schema=schema)
 
         return of
 
     best, done, left = full, full, pieces.where(F.col("length") < capacity)
-    n_left, settled, least = int(counts.sum()), 0, math.inf
-    for turn in range(EXCHANGES + 1):
+    n_left, settled, least = left.count(), 0, math.inf
+    for turn in count():
         # ``left`` was read from files, so its rows keep their numbers if a task runs again.
         group = F.pmod(F.xxhash64(F.lit(turn), F.monotonically_increasing_id()), F.lit(max(1, round(n_left / GROUP))))
         tried = stored(left.withColumn("_group", group).groupBy("_group").applyInArrow(packed(turn), out), "packed")
@@ -208,7 +141,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         if total >= least:
             break
         best, least = done.unionByName(tried.drop("_settled")), total
-        if total == bound or False not in now:
+        if False not in now:
             break
         settled, n_left = total - now[False].n, now[False].rows
         done = done.unionByName(tried.where("_settled").drop("_settled"))
