@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecard.config import SchemeConfig
-from scorecard.operators import analysis, audits, organisation, panel, reviews
+from scorecard.config import SchemeConfig, fiscal_year_start, month_ends, previous_fiscal_year
+from scorecard.operators import analysis, audits, memberships, organisation, outlook, panel, reviews
 from scorecard.operators import submissions as subs
 from scorecard.pipeline import Scorecard
 from scorecard.runtime import run_folder
@@ -415,12 +415,17 @@ def submission_punctuality(spark: SparkSession, folder: str, cfg: SchemeConfig |
     )
 
 
+def _settlement_card(spark: SparkSession, folder: str, cfg: SchemeConfig | None, year_end: int) -> Scorecard:
+    card = _card(spark, folder, cfg, report_dates=[year_end])
+    card.tables["list_sizes"] = reviews.sizes_as_of(read_table(spark, folder, "list_size_history"), [year_end])
+    return card
+
+
 def year_end_settlement(
     spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, year_end: int = REFRESH_CUTOFF
 ) -> DataFrame:
     """What each network earned at the year end, with the organisation and lists of that day; stored."""
-    card = _card(spark, folder, cfg, report_dates=[year_end])
-    card.tables["list_sizes"] = reviews.sizes_as_of(read_table(spark, folder, "list_size_history"), [year_end])
+    card = _settlement_card(spark, folder, cfg, year_end)
     settled = reviews.year_end_settlement(card.priced_by_date, card.members, year_end)
     return _stored(spark, settled, "settlement")
 
@@ -441,3 +446,52 @@ def restated_figures(spark: SparkSession, folder: str, cfg: SchemeConfig | None
     first = reviews.first_accepted(card.scoped, card.tables["measure_dictionary"], extracts, card.cfg)
     facts = panel.labelled_facts(first, card.tables["scheme_rules"], card.member_rows)
     return reviews.restated_figures(card.group_panel, panel.roll_up(facts), extracts)
+
+
+# ---- outlook and memberships -----------------------------------------------------------
+def year_end_range(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Each network's projected year-end rate and payout, with a range from last year's errors; stored."""
+    card = _card(spark, folder, cfg)
+    if card.report_date is None:
+        then, year_end = card, None
+    else:
+        latest, start = max(card.periods, default=card.report_date), card.cfg.fiscal_start_month
+        before = month_ends(latest - 10000, latest)[0]
+        year_end = previous_fiscal_year(fiscal_year_start(before, start) + 10000, start)[1]
+        # What was known then about today's networks: only their submissions are those of a year ago.
+        then = _card(spark, folder, cfg, report_dates=[before])
+        then.members = card.members.withColumn("as_of", F.lit(before))
+        then.cells = card.cells
+    reached = card.group_achievement.where(F.col("ach_date") == F.lit(year_end))
+    projected = then.year_end_projection.where(F.col("proj").isNotNull())
+    ranged = outlook.year_end_range(card.priced_by_date, projected, reached, max(card.periods, default=None))
+    return _stored(spark, ranged, "year_end_range")
+
+
+def threshold_scenarios(
+    spark: SparkSession, folder: str, cfg: SchemeConfig | None = None, year_end: int = REFRESH_CUTOFF
+) -> DataFrame:
+    """What the closed year would have cost under thresholds set from the networks' own rates."""
+    card = _settlement_card(spark, folder, cfg, year_end)
+    return outlook.threshold_scenarios(card.priced_by_date.where(F.col("ach_date") == year_end), card.tables["scheme_rules"])
+
+
+def practice_benchmarks(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Each practice's latest rates beside those of its network, area and country, and its effect on the score."""
+    card = _card(spark, folder, cfg)
+    return outlook.practice_benchmarks(
+        card.facts, card.organisation, card.group_achievement, card.achievement_by_area, card.national_rate_trend,
+        card.tables["scheme_rules"], card.indicators, max(card.periods, default=None),
+    )
+
+
+def membership_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each practice's time in each network, and the gaps in which it belonged to none."""
+    return memberships.membership_timeline(read_table(spark, folder, "memberships"))
+
+
+def submitter_matches(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """The practices that submitters without a network may be, by code or by name."""
+    card = _card(spark, folder, cfg)
+    unknown = card.unmapped_submitters.where("no_network")
+    return memberships.submitter_matches(unknown, card.scoped, card.organisation, card.cells)

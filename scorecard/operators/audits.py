@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorecard.config import SchemeConfig
 from scorecard.operators.organisation import active_memberships, active_networks
-from scorecard.operators.submissions import is_accepted, measure_lookup
+from scorecard.operators.submissions import exclude_labels, is_accepted, measure_lookup
 from scorecard.runtime import bounded_broadcast
 
 
@@ -98,13 +98,15 @@ def unknown_field_labels(scoped: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def accepted_revisions(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -> DataFrame:
-    """Counted-label cells where several accepted rows are summed or rows were set aside."""
+    """Counted-label cells where several accepted rows are summed or rows were set aside. Known-bad
+    labels are left out, as their rows are never summed."""
     types = tuple(t for t, _ in cfg.measure_columns)
     labels = bounded_broadcast(measure_lookup(dictionary, types).select("src_code", "field_name").distinct(), dictionary)
     keys = ["ach_date", "org_code", "src_code", "field_name"]
     ok = is_accepted(cfg)
     return (
-        scoped.join(labels, ["src_code", "field_name"], "inner")
+        exclude_labels(scoped, cfg.excluded_labels)
+        .join(labels, ["src_code", "field_name"], "inner")
         .groupBy(*keys)
         .agg(
             F.count(F.when(ok, F.lit(1))).alias("accepted"),

@@ -42,12 +42,16 @@ EXTRACT_SCHEMA = T.StructType(
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
              null_tokens: Sequence[str] = ("", "NULL", "n/a")) -> DataFrame:
     """Headered CSV with doubled-quote escaping. Without a schema every column is read as text
-    and null tokens become NULL; with one, values are typed by it."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    and null tokens become NULL; with one, values are typed by it. An empty field is always NULL; a
+    quoted empty one is empty text, unless that is a null token. Repeated headers get numbers."""
+    reader = spark.read.options(header=True, escape='"', multiLine=True)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", False).csv(path)
-    return df.select(*[null_token(F.col(c), null_tokens).alias(c) for c in df.columns])
+    # Spark reads fields equal to ``nullValue`` as NULL, quoted ones too, so it must be no real text.
+    df = reader.options(nullValue="\0", emptyValue="").csv(path)
+    if not null_tokens:
+        return df
+    return df.select(*[null_token(df[c], null_tokens).alias(c) for c in df.columns])
 
 
 def select_positions(df: DataFrame, positions: dict[int, str]) -> DataFrame:

@@ -3,7 +3,7 @@
 A workbook is a ZIP of XML parts. Each task reads its own workbooks (``binaryFile`` source,
 then ``mapInPandas``) with the standard library's ``zipfile`` and ``ElementTree``: the sheet
 is found by name through the workbook's relationships, and cells are read from shared or
-inline strings and numbers. The first row is the header.
+inline strings and numbers. The first row is the header. Workbooks may also lie in ZIP archives.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -33,7 +33,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    """Text of a cell; characters that XML can't keep, such as a carriage return, are written ``_x000D_``."""
+    text = "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]] | None:
@@ -71,22 +73,38 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]] | None:
         return rows
 
 
+def _workbooks(path: str, content: bytes) -> Iterator[tuple[str, bytes]]:
+    """The workbooks of a file, which is one or an archive of them, one at a time."""
+    if not path.lower().endswith(".zip"):
+        yield path, content
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name in archive.namelist():
+            if name.lower().endswith(".xlsx"):
+                yield f"{path}/{name}", archive.read(name)
+
+
 def read_workbook_sheets(
-    spark: SparkSession, path: str, sheet: str, columns: Sequence[str]
+    spark: SparkSession, path: str, sheet: str, columns: Sequence[str] | Mapping[int, str]
 ) -> DataFrame:
-    """``sheet`` of every ``*.xlsx`` under ``path`` as one table of text columns, matched by
-    header name (missing columns are NULL). ``source_file`` names the workbook."""
-    cols = list(columns)
+    """``sheet`` of every workbook under ``path``, also of those in ``*.zip`` archives, as one
+    table of text columns. A list of ``columns`` is matched by header name; a mapping from
+    positions (from 0) to names picks columns whose headers differ or repeat. Missing columns and
+    cells are NULL, and empty text stays empty text. ``source_file`` names the workbook, after its
+    archive if it has one. An archive is one task; one of its workbooks is decoded at a time."""
+    by_position = {name: i for i, name in columns.items()} if isinstance(columns, Mapping) else None
+    cols = list(by_position or columns)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols] + [T.StructField("source_file", T.StringType())])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for file_path, content in zip(pdf["path"], pdf["content"]):
+            books = (book for file in zip(pdf["path"], pdf["content"]) for book in _workbooks(*file))
+            for file_path, content in books:
                 rows = sheet_rows(content, sheet)
                 if not rows:
                     continue
                 header = [h.strip() if isinstance(h, str) else h for h in rows[0]]
-                pos = {h: i for i, h in enumerate(header) if h is not None}
+                pos = by_position or {h: i for i, h in enumerate(header) if h is not None}
                 body = rows[1:]
                 out = pd.DataFrame(
                     {c: [(r[pos[c]] if c in pos and pos[c] < len(r) else None) for r in body] for c in cols},
@@ -96,6 +114,6 @@ def read_workbook_sheets(
                 yield out
 
     books = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True).load(path)
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.{xlsx,zip}").option("recursiveFileLookup", True).load(path)
     )
     return books.select("path", "content").mapInPandas(decode, schema)

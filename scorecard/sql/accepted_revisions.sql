@@ -4,6 +4,7 @@ WITH lk AS (
 ), r AS (
     SELECT s.*, (s.last_submission IS NOT DISTINCT FROM 'Y' OR coalesce(s.submit_user_id = 'svc-central-loader', false)) AS ok
     FROM ingest_submissions s JOIN lk ON s.src_code = lk.src_code AND s.field_name = lk.field_name
+    WHERE s.field_name <> 'Number of a by a clinician within booking days who in - category A category B.'
 )
 SELECT ach_date, org_code, src_code, field_name,
        count(*) FILTER (WHERE ok) AS accepted, count(*) FILTER (WHERE NOT ok) AS superseded

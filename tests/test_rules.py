@@ -16,7 +16,7 @@ from scorecard.functions import (
     score_band,
     threshold_score,
 )
-from scorecard.operators import achievement, payment
+from scorecard.operators import achievement, audits, payment
 
 CFG = SchemeConfig()
 
@@ -213,3 +213,12 @@ def test_read_csv_null_tokens_and_quotes(spark, tmp_path):
     assert rows[0]["ind_desc"] == 'Share of "eligible" patients, monthly'
     assert rows[0]["budget"] == "7,480,000" and rows[0]["prev_code"] is None
     assert rows[1]["budget"] is None and rows[1]["prev_code"] is None
+
+
+def test_known_bad_labels_are_no_revisions(spark):
+    bad = SchemeConfig().excluded_labels[0]
+    rows = [(20230430, "P1", "QX101", label, "Y", "u") for label in (bad, bad, "den", "den")]
+    scoped = spark.createDataFrame(rows, "ach_date int, org_code string, src_code string, field_name string, last_submission string, submit_user_id string")
+    dictionary = spark.createDataFrame([("QX101", bad, "DEN"), ("QX101", "den", "DEN")], "src_code string, measure string, measure_type string")
+    got = audits.accepted_revisions(scoped, dictionary, SchemeConfig()).collect()
+    assert [(r.field_name, r.accepted, r.superseded) for r in got] == [("den", 2, 0)]
