@@ -17,7 +17,7 @@ from scorecard.config import SchemeConfig, fiscal_year_start, month_ends, previo
 from scorecard.operators import analysis, audits, memberships, organisation, outlook, panel, reviews
 from scorecard.operators import submissions as subs
 from scorecard.pipeline import Scorecard
-from scorecard.runtime import run_folder
+from scorecard.runtime import cut_lineage, run_folder
 from scorecard.sources import files
 from scorecard.sources.tables import read_table
 
@@ -495,3 +495,32 @@ def submitter_matches(spark: SparkSession, folder: str, cfg: SchemeConfig | None
     card = _card(spark, folder, cfg)
     unknown = card.unmapped_submitters.where("no_network")
     return memberships.submitter_matches(unknown, card.scoped, card.organisation, card.cells)
+
+
+# ---- figures and alerts that follow the submissions ------------------------------------
+def report_updates(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """What each extract changed in the stored network figures, late and corrected submissions included."""
+    from scorecard.plans.updates import replay_loads
+
+    card, extracts = _card(spark, folder, cfg), read_table(spark, folder, "extracts")
+    return replay_loads(
+        card.scoped, extracts, cut_lineage(card.member_rows), card.tables["measure_dictionary"], card.tables["scheme_rules"],
+        card.cfg, run_folder(spark, "updates"),
+    )
+
+
+def overdue_alerts(spark: SparkSession, folder: str, cfg: SchemeConfig | None = None) -> DataFrame:
+    """Streams the landed extract and returns the alerts for overdue counts that stand at the end."""
+    from scorecard.streaming import overdue
+
+    card, extracts = _card(spark, folder, cfg), read_table(spark, folder, "extracts")
+    practices = card.member_rows.where(F.col("practice_cd").isNotNull()).select("practice_cd").distinct()
+    periods = extracts.where(F.col("report_date") <= F.lit(card.report_date)).distinct().collect()  # one row a month
+    axis = [(i, r["report_date"], r["taken_on"]) for i in card.indicators for r in periods]
+    due = panel.expand_axis(practices, axis, [("ind_code", "string"), ("ach_date", "int"), ("deadline", "int")])
+    base = run_folder(spark, "overdue")
+    overdue.run_overdue_alerts(
+        spark, _landed(folder), cut_lineage(due), card.tables["measure_dictionary"], card.tables["scheme_rules"],
+        f"{base}/store", f"{base}/checkpoint", card.cfg,
+    )
+    return overdue.standing_alerts(spark, f"{base}/store")

@@ -85,6 +85,14 @@ def patients_to_target(priced: DataFrame, latest: int | None) -> DataFrame:
     )
 
 
+def denominators_sent(scoped: DataFrame, dictionary: DataFrame, scheme: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """The submissions that count as such: rows with a denominator, whether accepted or not, with their indicator."""
+    labels = bounded_broadcast(subs.measure_lookup(dictionary, ("DEN",)), dictionary)
+    sent = scoped.where(F.col("value").isNotNull()).join(labels, ["src_code", "field_name"])
+    sent = subs.recode(subs.exclude_labels(sent, cfg.excluded_labels), cfg)
+    return sent.join(bounded_broadcast(indicator_codes(scheme), scheme), "src_code")
+
+
 def submission_punctuality(
     scoped: DataFrame,
     dictionary: DataFrame,
@@ -99,12 +107,9 @@ def submission_punctuality(
     first extract, later, or never. Each period's rows are pre-aggregated before the shuffle."""
     due = extracts.where(F.col("report_date") <= F.lit(report_date))
     periods = due.count()
-    labels = bounded_broadcast(subs.measure_lookup(dictionary, ("DEN",)), dictionary)
-    sent = scoped.where(F.col("value").isNotNull()).join(labels, ["src_code", "field_name"])
-    sent = subs.recode(subs.exclude_labels(sent, cfg.excluded_labels), cfg)
     on_time = F.coalesce(sent_on("submit_date") <= F.col("taken_on"), F.lit(False))
     found = (
-        sent.join(bounded_broadcast(indicator_codes(scheme), scheme), "src_code")
+        denominators_sent(scoped, dictionary, scheme, cfg)
         .join(bounded_broadcast(due.withColumnRenamed("report_date", "ach_date"), extracts), "ach_date")
         .groupBy(F.col("org_code").alias("practice_cd"), "ind_code", "ach_date")
         .agg(F.max(on_time).alias("on_time"))
@@ -194,9 +199,16 @@ def payout_change_drivers(
 
 
 def first_accepted(scoped: DataFrame, dictionary: DataFrame, extracts: DataFrame, cfg: SchemeConfig) -> DataFrame:
-    """The clean cells as each period's first extract had them.
+    """The clean cells as each period's first extract had them: with the rows sent by its day."""
+    taken = bounded_broadcast(extracts.withColumnRenamed("report_date", "ach_date"), extracts)
+    held = F.coalesce(sent_on("submit_date") <= F.col("taken_on"), F.lit(False))
+    return accepted_then(scoped.join(taken, "ach_date").withColumn("_held", held), dictionary, cfg)
+
+
+def accepted_then(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """The clean cells as they were when only the rows marked ``_held`` had arrived.
 
-    A row is held if it was sent by the day of the extract. Where the row that is now the last
+    Where the row that is now the last
     submission of a practice, period, code and label came later, the latest held ones were the
     last submission then. Equal submissions are summed before the window, which therefore sees
     one row for each time that a practice sent a count.
@@ -209,9 +221,7 @@ def first_accepted(scoped: DataFrame, dictionary: DataFrame, extracts: DataFrame
     }
     sent = (
         subs.classify_measures(scoped.where(F.col("org_code").isNotNull()), dictionary, cfg)
-        .join(bounded_broadcast(extracts.withColumnRenamed("report_date", "ach_date"), extracts), "ach_date")
         .withColumns(flags | {"_sent": sent_on("submit_date")})
-        .withColumn("_held", F.coalesce(F.col("_sent") <= F.col("taken_on"), F.lit(False)))
         .groupBy(*keys, "measure_type", *flags, "_held", "_sent", "submit_time")
         .agg(F.sum("value").alias("value"))
     )
