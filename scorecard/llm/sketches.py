@@ -44,7 +44,8 @@ def containment(one: Column, other: Column) -> Column:
     """The estimated share of the first text's shingles that the other has, from 0 to 1.
 
     Only hashes up to where both sketches are complete count. If the first text has none there,
-    which happens to texts of a few words next to long ones, the share is unknown: null. Two texts
+    which happens to texts of a few words next to long ones, it is the share of all its hashes that
+    the other sketch holds, which may be too low. Two texts
     without words are alike; one without words shares nothing with other texts.
     """
 
@@ -56,7 +57,10 @@ def containment(one: Column, other: Column) -> Column:
     seen = F.size(F.filter(one, lambda h: h <= to))
     both = F.size(F.filter(F.array_intersect(one, other), lambda h: h <= to))
     return (
-        F.when(one == other, 1.0).when((F.size(one) == 0) | (F.size(other) == 0), 0.0).when(seen > 0, both / seen)
+        F.when(one == other, 1.0)
+        .when((F.size(one) == 0) | (F.size(other) == 0), 0.0)
+        .when(seen > 0, both / seen)
+        .otherwise(F.size(F.array_intersect(one, other)) / F.size(one))
     )
 
 

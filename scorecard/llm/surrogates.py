@@ -17,7 +17,8 @@ from scorecard.llm.tables import stored
 #: Forms of address by gender; a capitalized name follows.
 FEMALE, MALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа", "Mr|Herr|Señor|Sr|Monsieur|Господин"
 NAME = rf"(?:{FEMALE}|{MALE})\.?\x20\p{{Lu}}\p{{Ll}}+(?:\x20\p{{Lu}}\p{{Ll}}+)?"
-EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+#: What stands before the @ has at most 64 characters; without that bound, long lines of dashes take forever.
+EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 ACCOUNT = r"[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?"
 GAP = r"[\x20.-]"

@@ -3,8 +3,8 @@
 Two words are alike if they share subsequences of three characters, gaps allowed: ``id-iot`` and
 ``idiiot`` are close to ``idiot``. Each gap lowers the weight. Landmark words span the space of
 the kernel (Nyström), and a support vector machine in it tells insults from other words. Only
-texts are labelled, not words, so training and choosing the word that makes a text toxic take
-turns. A text scores as its worst word does.
+texts are labelled, not words, so training and choosing the words that make a text toxic take
+turns. A text scores as its two worst words do, as many a harmless word is like an insult by chance.
 
 As the machine is linear in the kernel, its landmarks add up to one weight for each subsequence.
 """
@@ -29,6 +29,9 @@ PART = 24
 #: Words whose scores a worker remembers.
 REMEMBERED = 1_000_000
 
+#: Words below this score are all the same to a text.
+FLOOR = -0.5
+
 OFFSETS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 #: Three or more characters that stand alone, as in ``i d i o t``.
 SPACED = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
@@ -85,6 +88,12 @@ class Model:
                 score[start : start + 4096] += weight * self.weights[code]
         return np.maximum.reduceat(score, np.cumsum([0, *map(len, parts[:-1])])) if parts else score
 
+    def of_text(self, words: Iterable[float]) -> float:
+        """The score of a text from those of its words: one word counts once, in whatever marks it stands."""
+        distinct = set(words)
+        worst = max(distinct)
+        return worst + max(FLOOR, max(distinct - {worst}, default=FLOOR))
+
     def chance(self, score: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * (score - self.cut), -30, 30))))
 
@@ -102,7 +111,24 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds: int = 5) -> Model:
+def _telling(bags: list[set[str]], odds: dict[str, float], n: int) -> list[str]:
+    """Words with high odds that together are in many bags: each counts less the more of its words
+    are chosen, so that rarer groups of insults get their share."""
+    inside: dict[str, list[int]] = {}
+    for i, bag in enumerate(bags):
+        for w in bag:
+            if odds.get(w, 0) > 2:
+                inside.setdefault(w, []).append(i)
+    words, share, chosen = sorted(inside), np.ones(len(bags)), []
+    while words and len(chosen) < n:
+        best = max(words, key=lambda w: (odds[w] * share[inside[w]].sum(), w))
+        words.remove(best)
+        chosen.append(best)
+        share[inside[best]] *= 0.7
+    return chosen
+
+
+def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds: int = 2) -> Model:
     """Train on a bounded sample of texts; without both kinds of them, nothing is toxic."""
     bags = [{p for w in words_of(t) for p in _parts(w) if len(p) > 2} for t in texts]
     bad = [b for b, t in zip(bags, toxic) if t and b]
@@ -111,8 +137,13 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds:
         return Model(np.zeros(64**3), 0.0, 1.0, 10.0)
     in_bad, in_good = Counter(chain.from_iterable(bad)), Counter(chain.from_iterable(good))
     odds = {w: np.log((n / len(bad) + 1e-4) / (in_good[w] / len(good) + 1e-4)) for w, n in in_bad.items() if n > 2}
-    telling = sorted(odds, key=lambda w: (-odds[w] * in_bad[w] ** 0.5, w))
-    marks = telling[: landmarks // 2] + [w for w, _ in in_good.most_common(landmarks) if w not in odds or odds[w] < 1][: landmarks // 2]
+    usual = sorted(in_good, key=lambda w: (-in_good[w], w))
+    marks = _telling(bad, odds, landmarks // 2) or [max(odds or in_bad, key=lambda w: (odds.get(w, 0), w))]
+    harmless = [w for w in usual if odds.get(w, 0) < 1]
+    starts = {w[:4] for w in marks}
+    marks += harmless[: landmarks // 2]
+    known = set(marks)
+    marks += [w for w in harmless if w[:4] in starts and w not in known][: landmarks // 2]  # those that are most alike
 
     flat = np.zeros((len(marks), 64**3), np.float32)
     for code, weight in _subsequences(marks):
@@ -132,10 +163,15 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds:
         return np.hstack([near @ root, np.ones((len(words), 1))])
 
     witness = [max((w for w in b if w in odds), key=lambda w: (odds[w], w), default=None) for b in bad]
-    witness = [w for w in witness if w is not None and odds[w] > 2] or telling[:1]
-    against = {w for w, _ in in_good.most_common(3000)} | {min(b) for b in good} | {max(b, key=len) for b in good}
+    witness = [w for w in witness if w is not None and odds[w] > 2] or marks[:1]
+    against = set(usual[:3000]) | {min(b) for b in good} | {max(b, key=len) for b in good}
+    # Words that stand in toxic texts too often for chance are insults, also where a text has several.
+    usual_share = len(bad) / (len(bad) + len(good))
+    surprise = {w: in_bad[w] * np.log(in_bad[w] / (in_bad[w] + in_good[w]) / usual_share) for w in odds}
+    telling = {w: in_bad[w] for w in odds if odds[w] > 2 and surprise[w] > 9}
     for _ in range(rounds):
-        counts = Counter(witness)
+        against -= telling.keys()
+        counts = Counter(witness) | Counter(telling)
         words = [*counts, *sorted(against)]
         x = features(words)
         y = np.where(np.arange(len(words)) < len(counts), 1.0, -1.0)
@@ -143,15 +179,16 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds:
         w = _machine(x, y, cost)
         model = Model(np.zeros(64**3), float(w[-1]), 0.0, 4.0)
         model.weights[used] = by_code[1:] @ (root @ w[:-1])
-        every = list(in_bad.keys() | in_good.keys())
+        every = sorted(in_bad.keys() | in_good.keys())
         score = dict(zip(every, model.of_words(every)))
         witness = [max(b, key=lambda v: (score[v], v)) for b in bad]
         witness = [v for v in witness if score[v] > -0.5 and in_good[v] <= 0.01 * len(good)] or witness
         against |= {max(b, key=lambda v: (score[v], v)) for b in good}
-    best = np.array([max(score[v] for v in b) for b in bad + good])
+    best = np.array([model.of_text(score[v] for v in b) for b in bad + good])
     is_bad = np.arange(len(best)) < len(bad)
     order = np.argsort(best)
-    wrong = np.append(0, np.cumsum(is_bad[order])) + np.append(0, np.cumsum(~is_bad[order][::-1]))[::-1]
+    # Missed texts count more the rarer they are.
+    wrong = max(1.0, len(good) / len(bad)) ** 0.5 * np.append(0, np.cumsum(is_bad[order])) + np.append(0, np.cumsum(~is_bad[order][::-1]))[::-1]
     edges = np.concatenate([[best.min() - 1], best[order], [best.max() + 1]])
     gap = np.where(wrong == wrong.min(), np.diff(edges), -1)
     at = int(np.argmax(gap))
@@ -194,7 +231,7 @@ def add_scores(docs: DataFrame, model: Model, text: str = "text", into: str = "s
                 known.clear()
             new = [w for w in new if w not in known]
             known.update(zip(new, model.of_words(new).tolist()))
-            out += [model.chance(max(map(known.__getitem__, words))) if words else 0.0 for words in found]
+            out += [model.chance(model.of_text(map(known.__getitem__, words))) if words else 0.0 for words in found]
         return pd.Series(out, dtype="float64")
 
     return docs.withColumn(into, of(F.col(text)))
