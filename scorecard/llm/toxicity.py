@@ -12,6 +12,7 @@ As the machine is linear in the kernel, its landmarks add up to one weight for e
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ REMEMBERED = 1_000_000
 
 #: Words below this score are all the same to a text.
 FLOOR = -0.5
+#: Sample texts of a class whose words with the least hashes, so many, are the same count once.
+KEY = 2
 
 OFFSETS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 #: Three or more characters that stand alone, as in ``i d i o t``.
@@ -131,6 +134,14 @@ def _telling(bags: list[set[str]], odds: dict[str, float], n: int) -> list[str]:
 def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds: int = 2) -> Model:
     """Train on a bounded sample of texts; without both kinds of them, nothing is toxic."""
     bags = [{p for w in words_of(t) for p in _parts(w) if len(p) > 2} for t in texts]
+    # Of copies and near copies one is kept, or all their words would look like insults.
+    seen, kept = set(), []
+    for b, t in zip(bags, toxic):
+        key = (t, *sorted(b, key=lambda w: zlib.crc32(w.encode()))[:KEY])
+        if b and key not in seen:
+            seen.add(key)
+            kept.append((b, t))
+    bags, toxic = [b for b, _ in kept], [t for _, t in kept]
     bad = [b for b, t in zip(bags, toxic) if t and b]
     good = [b for b, t in zip(bags, toxic) if not t and b]
     if not bad or not good:
@@ -187,8 +198,8 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 160, rounds:
     best = np.array([model.of_text(score[v] for v in b) for b in bad + good])
     is_bad = np.arange(len(best)) < len(bad)
     order = np.argsort(best)
-    # Missed texts count more the rarer they are.
-    wrong = max(1.0, len(good) / len(bad)) ** 0.5 * np.append(0, np.cumsum(is_bad[order])) + np.append(0, np.cumsum(~is_bad[order][::-1]))[::-1]
+    # The share of toxic texts missed counts as much as that of clean texts taken for toxic.
+    wrong = max(1.0, len(good) / len(bad)) * np.append(0, np.cumsum(is_bad[order])) + np.append(0, np.cumsum(~is_bad[order][::-1]))[::-1]
     edges = np.concatenate([[best.min() - 1], best[order], [best.max() + 1]])
     gap = np.where(wrong == wrong.min(), np.diff(edges), -1)
     at = int(np.argmax(gap))
