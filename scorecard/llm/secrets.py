@@ -22,6 +22,8 @@ BLOCK = 4096
 GAP = "\0"
 #: Literals that one expression is expanded into at most; beyond it, a part counts as a gap.
 LITERALS = 64
+#: Matches that are placed together.
+RUN = 256
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Rule:
 RULES = [
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", "AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", "[0-9a-f]+", 0, 16),
+    Rule("hex", "[0-9a-f]{16,}"),
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]{36}"),
@@ -108,7 +110,6 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         F.transform(told, F.length).alias("told"),
     )
     span = "array<struct<start:int,kind_order:int,end:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
 
     def step(done: Column, s: Column) -> Column:
         begin = done["at"] + s["skip"]
@@ -117,7 +118,23 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         fits = F.coalesce(s["told"] >= rule.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(fits, F.concat(done["spans"], F.array(one))).otherwise(done["spans"]).alias("spans"))
 
-    spans = F.aggregate(steps, start, step, lambda done: done["spans"])
+    def moved(s: Column, by: Column) -> Column:
+        return F.struct((s["start"] + by).alias("start"), s["kind_order"].alias("kind_order"), (s["end"] + by).alias("end"))
+
+    def join_run(done: Column, run: Column) -> Column:
+        spans = F.transform(run["spans"], lambda s: moved(s, done["at"]))
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["spans"], F.array(spans)).alias("spans"))
+
+    def places(steps: Column) -> Column:
+        # Adding to a list copies it, so matches are placed within short runs, and then the runs.
+        starts = F.sequence(F.lit(1), F.size(steps), F.lit(RUN))
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
+        runs = F.transform(starts, lambda i: F.aggregate(F.slice(steps, i, RUN), empty, step))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+        return F.aggregate(runs, none, join_run, lambda done: F.flatten(done["spans"]))
+
+    # The steps are the one element of a list, so that they are computed once and not for each run.
+    spans = F.get(F.transform(F.array(steps), places), F.lit(0))
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(span))
 
 
