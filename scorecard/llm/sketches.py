@@ -1,28 +1,23 @@
 """Document fingerprints that estimate how much of one text is in another.
 
-A sketch has every hash of a five-word shingle below a fixed fraction of all hashes, and at least
-the smallest few, so that short texts have one too. Both parts of the rule hold for the union of
-two texts if applied to the union of their sketches: sketches can be merged.
+A sketch has every hash of a five-word shingle in a fixed fraction of all hashes, whatever the
+length of the text. The union of two sketches is thus the sketch of both texts: sketches can be
+merged, and a short text can be compared with a very long one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words of a shingle, one in how many hashes is kept, and the number that is kept in any case.
-WORDS, ONE_IN, LEAST = 5, 4, 128
-#: Ranges of ids in which documents find the one that follows.
-RANGES = 512
-
-LOWEST = -(1 << 63)
-
-
-def _thinned(hashes: Column) -> Column:
-    low = F.array_distinct(F.filter(hashes, lambda h: h < LOWEST + (1 << 64) // ONE_IN))
-    return F.when(F.size(low) >= LEAST, F.array_sort(low)).otherwise(
-        F.slice(F.array_sort(F.array_distinct(hashes)), 1, LEAST)
-    )
+#: Words of a shingle, and one in how many hashes is kept.
+WORDS, ONE_IN = 5, 2
+#: Hashes below it are kept; they are signed.
+THRESHOLD = -(1 << 63) + (1 << 64) // ONE_IN
+#: Ranges of ids in which documents find the one that follows: so many at least, and of so many rows.
+RANGES, RANGE_ROWS = 512, 1 << 16
 
 
 def add_sketch(docs: DataFrame, text: str, into: str) -> DataFrame:
@@ -35,7 +30,7 @@ def add_sketch(docs: DataFrame, text: str, into: str) -> DataFrame:
     return (
         docs.withColumn("_words", words)
         .withColumn("_hashes", F.when(F.size("_words") > 0, hashes).otherwise(F.array().cast("array<bigint>")))
-        .withColumn(into, _thinned(F.col("_hashes")))
+        .withColumn(into, F.array_sort(F.array_distinct(F.filter("_hashes", lambda h: h < THRESHOLD))))
         .drop("_words", "_hashes")
     )
 
@@ -43,25 +38,11 @@ def add_sketch(docs: DataFrame, text: str, into: str) -> DataFrame:
 def containment(one: Column, other: Column) -> Column:
     """The estimated share of the first text's shingles that the other has, from 0 to 1.
 
-    Only hashes up to where both sketches are complete count. If the first text has none there,
-    which happens to texts of a few words next to long ones, it is the share of all its hashes that
-    the other sketch holds, which may be too low. Two texts
-    without words are alike; one without words shares nothing with other texts.
+    Equal sketches are alike, those of two texts without words included. A text of a few words
+    may have no hash that is kept; it then shares nothing with texts of other sketches.
     """
-
-    def reach(s: Column) -> Column:
-        full = F.when(F.size(s) < LEAST, F.lit((1 << 63) - 1)).otherwise(F.element_at(s, -1))
-        return F.greatest(full, F.lit(LOWEST + (1 << 64) // ONE_IN - 1))
-
-    to = F.least(F.when(F.size(one) > 0, reach(one)), F.when(F.size(other) > 0, reach(other)))
-    seen = F.size(F.filter(one, lambda h: h <= to))
-    both = F.size(F.filter(F.array_intersect(one, other), lambda h: h <= to))
-    return (
-        F.when(one == other, 1.0)
-        .when((F.size(one) == 0) | (F.size(other) == 0), 0.0)
-        .when(seen > 0, both / seen)
-        .otherwise(F.size(F.array_intersect(one, other)) / F.size(one))
-    )
+    shared = F.size(F.array_intersect(one, other)) / F.size(one)
+    return F.when(one == other, 1.0).when(F.size(one) == 0, 0.0).otherwise(shared)
 
 
 def as_text(s: Column) -> Column:
@@ -76,16 +57,24 @@ def with_next(docs: DataFrame, columns: list[str], id_: str = "doc_id") -> DataF
     range before, where it follows the last one, so no range needs another. Rows of one id follow
     each other in the order of ``columns``. Rows without an id have no next document: nulls.
     """
-    cuts = docs.agg(
-        F.min(id_).alias("least"), F.percentile_approx(id_, [i / RANGES for i in range(1, RANGES)], 10 * RANGES).alias("cuts")
-    ).first()
-    cuts = sorted({cuts["least"], *(cuts["cuts"] or [])} - {None})
-    at = F.from_json(F.lit(str(cuts)), "array<bigint>")
-    own = F.size(F.filter(at, lambda c: c <= F.col(id_)))
+    ranges = max(RANGES, docs.select(id_).count() // RANGE_ROWS)
+    shares = [i / ranges for i in range(1, ranges)]
+    found = docs.agg(F.min(id_).alias("least"), F.percentile_approx(id_, shares, 10 * ranges).alias("cuts")).first()
+    cuts = sorted({found["least"], *(found["cuts"] or [])} - {None})
+    # Cuts are looked up in two steps, first among the heads of blocks, then within one block.
+    width = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[i : i + width] for i in range(0, len(cuts), width)]
+
+    def up_to_id(cuts: Column) -> Column:
+        return F.size(F.filter(cuts, lambda c: c <= F.col(id_)))
+
+    block = up_to_id(F.from_json(F.lit(str([b[0] for b in blocks])), "array<bigint>")) - 1
+    near = F.get(F.from_json(F.lit(str(blocks)), "array<array<bigint>>"), block)
+    own = block * width + up_to_id(near)
     before = F.when(own > 1, own - 1).otherwise(len(cuts))
-    places = F.when(F.array_contains(at, F.col(id_)), F.array(own, -before)).otherwise(F.array(own))
+    places = F.when(F.array_contains(near, F.col(id_)), F.array(own, -before)).otherwise(F.array(own))
     # Rows without an id are spread over ranges of their own.
-    alone = F.array((F.pmod(F.xxhash64(*columns), F.lit(RANGES)) + len(cuts) + 1).cast("int"))
+    alone = F.array((F.pmod(F.xxhash64(*columns), F.lit(ranges)) + len(cuts) + 1).cast("int"))
     order = Window.partitionBy("_range").orderBy("_guest", id_, *columns)
     following = [F.when(F.col(id_).isNotNull(), F.lead(c).over(order)).alias(f"next_{c}") for c in columns]
     return (
