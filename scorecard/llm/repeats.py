@@ -8,6 +8,9 @@ thus settled by the two words before and after it: equal passages have the same
 from the edges. Symbols are at most four words long, so a window of k words has a symbol that
 starts in its middle with (k - 3) words of the window around it. These symbols, keyed by the
 words around them, are shared wherever a window is; only windows at shared symbols are compared.
+
+Texts are handled in units. Of equal windows in a unit only the first, which has the smallest
+document, is sent on, so a passage that very many documents share takes one window per unit.
 """
 
 from __future__ import annotations
@@ -82,9 +85,14 @@ class Windows:
         symbol = starts[np.searchsorted(starts, self.at + before)] if len(self.at) else self.at
         context = _runs(names, size - 3)[symbol - before]
         self.keys = context.astype(np.uint32)
-        self.grams = _runs(names, size)[self.at].astype(np.uint32)
+        grams = _runs(names, size)[self.at]
+        self.grams = grams.astype(np.uint32)
+        _, first, same = np.unique(grams, return_index=True, return_inverse=True)
+        #: For each window, the first one that equals it.
+        self.leader = first[same]
         bucket = ((context >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")
+        leaders = np.sort(first)
+        self.order = leaders[np.argsort(bucket[leaders], kind="stable")]
         self.first = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
         self.doc = np.repeat(np.arange(len(texts)), self.counts)[self.at]
 
@@ -94,6 +102,10 @@ def _in_order(table: pa.Table, id_: str, text: str) -> pa.Table:
     return table.sort_by([(id_, "ascending"), (text, "ascending")])
 
 
+def _owners(ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+
+
 def _emit(size: int, buckets: int, id_: str, text: str):
     """One row for each bucket: the symbols' keys, the windows at each, and whose they are."""
 
@@ -131,7 +143,7 @@ def _compare(table: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
     keys, per_key, grams = joined("keys", "u4"), joined("per_key", "u4"), joined("grams", "u4")
-    owners = table["docs"].combine_chunks().flatten().fill_null(np.iinfo(np.int64).max).to_numpy()
+    owners = _owners(table["docs"].combine_chunks().flatten())
     docs = np.repeat(owners, table["per_doc"].combine_chunks().flatten().to_numpy())
     _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(np.repeat(times[which] > 1, per_key))
@@ -158,6 +170,8 @@ def _cut(size: int, buckets: int, id_: str, text: str, layout: bool, schema: pa.
         for b, bits in zip(answers["bucket"].to_pylist(), answers["repeated"].to_pylist()):
             at = found.order[found.first[b] : found.first[b + 1]]
             repeated[at] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(at))
+        owner = _owners(table[id_])[found.doc]
+        repeated = repeated[found.leader] | (owner > owner[found.leader])
         change = np.zeros(int(found.counts.sum()) + 1, np.int64)
         starts = found.at[repeated]
         change[starts] += 1
