@@ -121,16 +121,16 @@ def indicator_codes(scheme: DataFrame) -> DataFrame:
     return scheme.select("src_code", "ind_code").distinct()
 
 
-def labelled_facts(cells: DataFrame, scheme: DataFrame, org: DataFrame) -> DataFrame:
+def labelled_facts(cells: DataFrame, scheme: DataFrame, org: DataFrame, *more: str) -> DataFrame:
     """Clean practice cells with their indicator code and network, once per organisation row
     of the practice (a practice in two networks counts in both). Practices with no
-    organisation row drop out: they belong to no grid."""
+    organisation row drop out: they belong to no grid. ``more`` names further columns to keep."""
     codes = bounded_broadcast(indicator_codes(scheme), scheme)
     members = org.where(F.col("practice_cd").isNotNull()).select("practice_cd", "network_cd")
     return (
         cells.join(codes, "src_code", "left")
         .join(members, F.col("org_code") == F.col("practice_cd"), "inner")
-        .select("ach_date", "practice_cd", "network_cd", "ind_code", "num", "den", "pca")
+        .select("ach_date", "practice_cd", "network_cd", "ind_code", "num", "den", "pca", *more)
     )
 
 

@@ -11,7 +11,7 @@ from scorecard.config import SchemeConfig
 from scorecard.functions import achievement_rate, ratio
 from scorecard.operators import payment
 from scorecard.operators import submissions as subs
-from scorecard.operators.panel import PANEL_KEYS, expand_axis, indicator_codes
+from scorecard.operators.panel import PANEL_KEYS, expand_axis, indicator_codes, roll_up
 from scorecard.runtime import bounded_broadcast
 
 
@@ -202,16 +202,19 @@ def first_accepted(scoped: DataFrame, dictionary: DataFrame, extracts: DataFrame
     """The clean cells as each period's first extract had them: with the rows sent by its day."""
     taken = bounded_broadcast(extracts.withColumnRenamed("report_date", "ach_date"), extracts)
     held = F.coalesce(sent_on("submit_date") <= F.col("taken_on"), F.lit(False))
-    return accepted_then(scoped.join(taken, "ach_date").withColumn("_held", held), dictionary, cfg)
+    loads = scoped.join(taken, "ach_date").withColumn("load", F.when(held, 1).otherwise(2))
+    return roll_up(accepted_by_load(loads, dictionary, cfg).where(F.col("since") == 1), subs.CELL_KEYS)
 
 
-def accepted_then(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -> DataFrame:
-    """The clean cells as they were when only the rows marked ``_held`` had arrived.
+def accepted_by_load(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """The clean cells in parts, each with the loads in which it counted.
 
-    Where the row that is now the last
-    submission of a practice, period, code and label came later, the latest held ones were the
-    last submission then. Equal submissions are summed before the window, which therefore sees
-    one row for each time that a practice sent a count.
+    ``scoped`` has the number of the ``load`` that brought each row; what was sent later never came
+    in an earlier load. A part counts from load ``since`` on, up to the one before ``until`` (NULL:
+    it still does). Where the row that is now the last submission of a practice, period, code and
+    label came in a later load, the latest ones by then were the last submission until it did.
+    Equal submissions are summed before the window, which therefore sees one row for each time that
+    a practice sent a count. One shuffle serves both.
     """
     keys = ["ach_date", "org_code", "src_code", "field_name"]
     flags = {
@@ -219,26 +222,31 @@ def accepted_then(scoped: DataFrame, dictionary: DataFrame, cfg: SchemeConfig) -
         "_last": F.col("last_submission").eqNullSafe("Y"),
         "_earlier": F.col("last_submission").eqNullSafe("N"),
     }
+    rest = ("measure_type", *flags, "load", "_sent", "submit_time")
     sent = (
         subs.classify_measures(scoped.where(F.col("org_code").isNotNull()), dictionary, cfg)
         .withColumns(flags | {"_sent": sent_on("submit_date")})
-        .groupBy(*keys, "measure_type", *flags, "_held", "_sent", "submit_time")
+        .select(*keys, *rest, "value")
+        .repartition(*keys)
+        .groupBy(*keys, *rest)
         .agg(F.sum("value").alias("value"))
     )
     # The window leaves the measure type out: a label may have several, each with the same rows.
-    over = Window.partitionBy(*keys)
-    held, earlier = F.col("_held"), F.col("_earlier")
-    instant = F.struct("_sent", "submit_time")
+    over = Window.partitionBy(*keys).orderBy("load")
+    every = over.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    load, earlier, instant = F.col("load"), F.col("_earlier"), F.struct("_sent", "submit_time")
     sent = sent.withColumns(
         {
-            "_came_later": F.max("_last").over(over) & ~F.max(F.col("_last") & held).over(over),
-            "_latest": F.max(F.when(held & earlier, instant)).over(over),
+            "_last_came": F.min(F.when(F.col("_last"), load)).over(every),
+            "_latest": F.max(F.when(earlier, instant)).over(over.rangeBetween(0, 0)),
+            "_next": F.min(F.when(earlier, load)).over(over.rangeBetween(1, Window.unboundedFollowing)),
         }
     )
-    was_last = F.col("_came_later") & earlier & (instant == F.col("_latest"))
-    kept = sent.where(held & (F.col("_accepted") | was_last))
+    was_last = earlier & (instant == F.col("_latest")) & (load < F.col("_last_came"))
+    until = F.when(~F.col("_accepted"), F.least("_last_came", "_next"))
+    kept = sent.where(F.col("_accepted") | was_last).withColumns({"since": load, "until": until})
     kept = subs.recode(subs.exclude_labels(kept, cfg.excluded_labels), cfg)
-    return subs.pivot_measures(kept.where(F.col("src_code").isin(*cfg.scored_codes)), cfg)
+    return subs.pivot_measures(kept.where(F.col("src_code").isin(*cfg.scored_codes)), cfg, (*subs.CELL_KEYS, "since", "until"))
 
 
 def restated_figures(panel: DataFrame, first: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Network figures that are kept up to date as extracts arrive, with a log of what each one changed.
 
 The log is the store: a load adds the figures that it changed, with those before, in a partition of
-its own, and the last entry of a cell has its current figures. Only cells of networks with new rows
-are computed again. A load that is applied again replaces what it wrote.
+its own, and the last entry of a cell has its current figures. Submissions are read once: what they
+add to a network cell is stored with the loads in which it counts, and a load computes again only
+the cells where something begins or ceases to count. A load that is applied again replaces what it
+wrote.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scorecard.config import SchemeConfig
 from scorecard.functions import achievement_rate
@@ -27,36 +28,37 @@ def current_figures(spark: SparkSession, log: str, before: int | None = None) ->
     entries = spark.read.schema(CHANGES).parquet(log)
     if before is not None:
         entries = entries.where(F.col("load") < before)
-    latest = F.max_by(F.struct(*FIGURES), "load").alias("latest")
-    return entries.groupBy(*PANEL_KEYS).agg(latest).select(*PANEL_KEYS, "latest.*")
+    return entries.groupBy(*PANEL_KEYS).agg(*[F.max_by(c, "load").alias(c) for c in FIGURES])
 
 
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) < 1e-6, F.lit(False))
 
 
-def apply_load(
-    history: DataFrame, load: int, members: DataFrame, dictionary: DataFrame, scheme: DataFrame, cfg: SchemeConfig, log: str
-) -> None:
-    """Bring the figures in ``log`` up to date with one load.
+def counts_by_load(history: DataFrame, members: DataFrame, dictionary: DataFrame, scheme: DataFrame, cfg: SchemeConfig) -> DataFrame:
+    """What submissions add to each network cell, from load ``since`` on and before load ``until``.
 
-    ``history`` has the scoped submissions and the ``load`` that brought each; later ones are known
-    only to tell which row was the last submission at the time. ``members`` has the organisation's
-    networks and practices.
+    ``history`` has the scoped submissions and the ``load`` that brought each; ``members`` has the
+    organisation's networks and practices. A cell has one row for each pair of such loads.
     """
-    spark = history.sparkSession
-    practices = members.where(F.col("practice_cd").isNotNull())
-    new = history.where(F.col("load") == load).select("ach_date", F.col("org_code").alias("practice_cd")).distinct()
-    networks = new.join(practices, "practice_cd").select("ach_date", "network_cd").distinct()
-    touched = networks.join(practices, "network_cd").select("ach_date", F.col("practice_cd").alias("org_code")).distinct()
-    rows = history.join(touched, ["ach_date", "org_code"], "left_semi").withColumn("_held", F.col("load") <= load)
-    cells = reviews.accepted_then(rows.drop("load"), dictionary, cfg)
-    now = panel.roll_up(panel.labelled_facts(cells, scheme, members)).where(F.col("ind_code").isNotNull())
-    now = now.join(networks, ["ach_date", "network_cd"], "left_semi")
-    before = current_figures(spark, log, load).join(networks, ["ach_date", "network_cd"], "left_semi")
-    both = before.select(*PANEL_KEYS, *[F.col(c).alias(f"{c}_before") for c in FIGURES]).join(now, list(PANEL_KEYS), "full")
+    cells = reviews.accepted_by_load(history, dictionary, cfg)
+    facts = panel.labelled_facts(cells, scheme, members, "since", "until").where(F.col("ind_code").isNotNull())
+    return panel.roll_up(facts, (*PANEL_KEYS, "since", "until"))
+
+
+def apply_load(counts: DataFrame, load: int, log: str) -> None:
+    """Bring the figures in ``log`` up to date with one load of ``counts``."""
+    since, until = F.col("since"), F.col("until")
+    holds = until.isNull() | (until > load)
+    now = (
+        counts.where((since <= load) & (holds | (until == load)))
+        .groupBy(*PANEL_KEYS)
+        .agg(*[F.sum(F.when(holds, F.col(c))).alias(c) for c in FIGURES], F.max((since == load) | ~holds).alias("_touched"))
+        .where("_touched")
+    )
+    before = current_figures(counts.sparkSession, log, load).select(*PANEL_KEYS, *[F.col(c).alias(f"{c}_before") for c in FIGURES])
     same = reduce(Column.__and__, [_same(F.col(f"{c}_before"), F.col(c)) for c in FIGURES])
-    changed = both.where(~same).withColumn("load", F.lit(load))
+    changed = now.drop("_touched").join(before, list(PANEL_KEYS), "left").where(~same).withColumn("load", F.lit(load))
     changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(log)
 
 
@@ -70,15 +72,15 @@ def replay_loads(
     """
     spark, log = scoped.sparkSession, f"{store}/figures"
     days = sorted(r[0] for r in extracts.select("taken_on").distinct().collect())
-    sent = reviews.sent_on("submit_date")
+    dated, sent = scoped.withColumn("_day", reviews.sent_on("submit_date")), F.col("_day")  # read from the text once
     number = F.lit(len(days) + 1)
     for i, day in reversed(list(enumerate(days, 1))):
         number = F.when(sent <= day, F.lit(i)).otherwise(number)
-    scoped.withColumn("load", number).write.partitionBy("load").parquet(f"{store}/submissions")
-    history = spark.read.schema(T.StructType([*scoped.schema, T.StructField("load", T.IntegerType())])).parquet(f"{store}/submissions")
+    counts_by_load(dated.withColumn("load", number), members, dictionary, scheme, cfg).write.parquet(f"{store}/counts")
+    counts = spark.read.parquet(f"{store}/counts")
     spark.createDataFrame([], CHANGES).write.partitionBy("load").parquet(log)
     for load in range(1, len(days) + 2):
-        apply_load(history, load, members, dictionary, scheme, cfg, log)
+        apply_load(counts, load, log)
     entries = spark.read.schema(CHANGES).parquet(log)
     rate = {"rate_before": achievement_rate("num_before", "den_before"), "rate": achievement_rate("num", "den")}
     return entries.withColumns(rate).select("load", *PANEL_KEYS, *[f"{c}_before" for c in (*FIGURES, "rate")], *FIGURES, "rate")

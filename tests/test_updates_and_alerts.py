@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from scorecard import jobs
 from scorecard.config import SchemeConfig
 from scorecard.pipeline import Scorecard
+from scorecard.plans import updates
 from scorecard.streaming import overdue
 from tests.conftest import assert_same_rows, rows_of_spark
 from tests.test_streams_and_history import land, source
@@ -30,6 +31,29 @@ def test_updates_lead_to_the_report(spark):
         assert (then[-1][1:] if then else (None, None, None)) == (r.num_first, r.den_first, r.rate_first)
 
 
+def test_a_load_needs_the_stored_counts_only(spark):
+    counts = spark.createDataFrame(
+        [
+            (20230430, "N1", "I", 1, None, 4.0, 10.0, None),
+            (20230430, "N1", "I", 1, 3, 1.0, 2.0, None),
+            (20230430, "N1", "I", 3, None, 2.0, 2.0, None),
+            (20230430, "N2", "I", 2, 3, 5.0, 6.0, None),
+        ],
+        "ach_date int, network_cd string, ind_code string, since int, until int, num double, den double, pca double",
+    )
+    log = f"{tempfile.mkdtemp(prefix='updates-')}/log"
+    spark.createDataFrame([], updates.CHANGES).write.partitionBy("load").parquet(log)
+    for load in (1, 2, 3, 3):  # a load that is applied again changes nothing
+        updates.apply_load(counts, load, log)
+    got = spark.read.schema(updates.CHANGES).parquet(log).collect()
+    assert sorted((r.load, r.network_cd, r.num_before, r.den_before, r.num, r.den) for r in got) == [
+        (1, "N1", None, None, 5.0, 12.0),
+        (2, "N2", None, None, 5.0, 6.0),
+        (3, "N1", 5.0, 12.0, 6.0, 12.0),
+        (3, "N2", 5.0, 6.0, None, None),
+    ]
+
+
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark):
     raw = spark.read.parquet(f"{source('odd')}/submissions.parquet")
     card = Scorecard.from_folder(spark, source("odd"))
