@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecard.functions import int_to_date
+from scorecard.runtime import cut_lineage
 
 
 def _as_number(day: str) -> Column:
@@ -68,6 +69,7 @@ def similar_names(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
     The similarity is the share of three-character sequences that both names have among those of
     either. Two names can only be that similar if they share one of their rarest sequences: with
     ``n`` of them, any ``n - ceil(least * n) + 1``. Only names that share one of these meet.
+    Names are few bytes but much work, so the tasks that compare them have a fixed number.
     """
     width = F.greatest(F.length("name") - 2, F.lit(0))
     pieces = F.array_distinct(F.transform(F.slice(F.sequence(F.lit(0), width), 1, width), lambda i: F.substring("name", i + 1, F.lit(3))))
@@ -90,10 +92,11 @@ def similar_names(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
         rare = F.slice("order", 1, (size - F.ceil(F.lit(least) * size - 1e-9) + 1).cast("int"))
         return ranked.select(F.col("name").alias(f"{side}_name"), F.col("pieces").alias(f"{side}_pieces"), F.explode(rare["piece"]).alias("piece"))
 
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = F.size(F.array_intersect("left_pieces", "right_pieces"))
     similarity = both / (F.size("left_pieces") + F.size("right_pieces") - both)
     return (
-        keyed("left").join(keyed("right"), "piece")
+        keyed("left").repartition(tasks, "piece").join(keyed("right").repartition(tasks, "piece"), "piece")
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= least)
         .select("left_name", "right_name", "similarity")
@@ -106,7 +109,8 @@ def submitter_matches(submitters: DataFrame, scoped: DataFrame, organisation: Da
 
     A practice with the same code, apart from case and outer white space, is the match; failing
     that, those with the most similar name. ``submitters`` has ``org_code`` and its number of
-    ``cells``; a submitter without a match keeps one row.
+    ``cells``; a submitter without a match keeps one row. The submitters' names are looked up in
+    ``scoped`` once, and the most similar names are chosen before their practices are listed.
     """
     code = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     members = organisation.where(F.col("practice_cd").isNotNull())
@@ -115,18 +119,20 @@ def submitter_matches(submitters: DataFrame, scoped: DataFrame, organisation: Da
     by_code = unknown.join(practices, "code").select("org_code", "practice_cd", F.lit("code").alias("basis"), F.lit(1.0).alias("similarity"))
 
     left = unknown.join(by_code, "org_code", "left_anti").select("org_code")
-    sent = scoped.join(left, "org_code", "left_semi").select("org_code", _plain(F.col("practice_nm")).alias("name")).distinct()
+    names = scoped.join(left, "org_code", "left_semi").select("org_code", "practice_nm").distinct()
+    sent = cut_lineage(names.select("org_code", _plain(F.col("practice_nm")).alias("name")).distinct())
     named = members.select("practice_cd", _plain(F.col("practice_nm")).alias("name")).distinct()
     pairs = similar_names(sent, named, least)
     best = Window.partitionBy("org_code")
     by_name = (
         sent.join(pairs, sent["name"] == pairs["left_name"]).drop("name")
-        .join(named, F.col("right_name") == named["name"])
-        .groupBy("org_code", "practice_cd")
-        .agg(F.max("similarity").alias("similarity"))
         .withColumn("_best", F.max("similarity").over(best))
         .where(F.col("similarity") == F.col("_best"))
+        .select("org_code", "right_name", "similarity")
+        .distinct()
+        .join(named, F.col("right_name") == named["name"])
         .select("org_code", "practice_cd", F.lit("name").alias("basis"), "similarity")
+        .distinct()
     )
     counts = cells.where(F.col("org_code").isNotNull()).groupBy(F.col("org_code").alias("practice_cd")).agg(F.count("*").alias("_cells"))
     found = by_code.unionByName(by_name).join(counts, "practice_cd", "left")

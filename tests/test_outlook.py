@@ -82,3 +82,25 @@ def test_similar_names_equal_brute_force(spark):
     for least in (0.3, 0.7, 1.0):
         got = {(r.left_name, r.right_name): r.similarity for r in memberships.similar_names(table, table, least).collect()}
         assert got == {(a, b): share(a, b) for a in known for b in known if share(a, b) >= least}
+
+
+def test_submitted_names_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    submitters = spark.createDataFrame([("X1", 3), ("X2", 4)], "org_code string, cells long")
+    sent = spark.createDataFrame([("X1", "Oak Surgery"), ("X2", "Nowhere")], "org_code string, practice_nm string")
+    practices = [("P1", "Oak  surgery"), ("P2", "OAK SURGERY"), ("P3", "Oak Surgeries")]
+    organisation = spark.createDataFrame(practices, "practice_cd string, practice_nm string")
+    cells = spark.createDataFrame([("P1",)], "org_code string")
+    got = memberships.submitter_matches(submitters, sent.withColumn("practice_nm", counted("practice_nm")), organisation, cells)
+    assert sorted((r.org_code, r.practice_cd or "", r.basis, r.practice_cells) for r in got.collect()) == [
+        ("X1", "P1", "name", 1),
+        ("X1", "P2", "name", 0),
+        ("X2", "", "none", None),
+    ]
+    assert read.value == 2
