@@ -99,7 +99,8 @@ def store_load(df: DataFrame, history: str, load: str) -> None:
     """Stores typed rows in the history as one load, partitioned by period; creates it when
     absent. Storing a load again replaces its own rows and no others."""
     (
-        by_partition(df.select(*HISTORY_COLUMNS, F.lit(load).alias("load")), "ach_date")
+        by_partition(df.select(*HISTORY_COLUMNS), "ach_date")
+        .withColumn("load", F.lit(load))  # after the shuffle, which need not carry it
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ach_date", "load")
@@ -133,10 +134,23 @@ def refresh_after(history: DataFrame, incoming: DataFrame, cutoff: int) -> DataF
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Writes a complete new history snapshot (never in place over the one being read)."""
-    rows = by_partition(df.withColumn("load", F.lit("snapshot")), "ach_date")
+    rows = by_partition(df, "ach_date").withColumn("load", F.lit("snapshot"))
     rows.write.mode("errorifexists").partitionBy("ach_date", "load").parquet(path)
 
 
+def store_refreshed(spark: SparkSession, history: str, incoming: DataFrame, cutoff: int, snapshot: str) -> None:
+    """Writes the history as :func:`refresh_after` has it as a new snapshot.
+
+    Periods that stay are copied one by one, which takes neither a shuffle nor a sort; only the
+    incoming rows are dealt out by period.
+    """
+    kept = read_history(spark, history).where(F.col("ach_date") <= cutoff)
+    store_load(incoming.where(F.col("ach_date") > cutoff), snapshot, "snapshot")
+    for period in sorted(r[0] for r in kept.select("ach_date").distinct().collect()):
+        rows = kept.where(F.col("ach_date") == period).drop("ach_date")
+        rows.write.mode("errorifexists").parquet(f"{snapshot}/ach_date={period}/load=snapshot")
+
+
 def compact_history(spark: SparkSession, history: str, snapshot: str) -> DataFrame:
     """Rewrites a history (for example one appended to by many stream micro-batches, each
     leaving small files per period) as a new snapshot with right-sized files per period, and

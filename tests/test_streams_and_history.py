@@ -70,6 +70,18 @@ def test_refresh_replaces_after_cutoff_and_is_rerunnable(spark):
     assert once.where("ach_date <= 20230331").count() == history.where("ach_date <= 20230331").count()
 
 
+def test_stored_refresh_equals_the_refresh(spark):
+    rows = jobs.read_history_of(spark, source())
+    base = tempfile.mkdtemp(prefix="refresh-")
+    files.append_submissions(rows, f"{base}/history")
+    incoming = rows.where("last_submission = 'Y' and ach_date <> 20230930")
+    files.store_refreshed(spark, f"{base}/history", incoming, 20230331, f"{base}/once")
+    files.store_refreshed(spark, f"{base}/once", incoming, 20230331, f"{base}/twice")
+    want = rows_of_spark(files.refresh_after(rows, incoming, 20230331))
+    for name in ("once", "twice"):
+        assert_same_rows(rows_of_spark(files.read_history(spark, f"{base}/{name}")), want)
+
+
 def test_append_creates_then_grows_history(spark):
     path = f"{tempfile.mkdtemp(prefix='history-')}/submissions"
     rows = jobs.read_history_of(spark, source())
