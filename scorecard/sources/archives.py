@@ -1,7 +1,7 @@
 """Extract archives: the first CSV member of each ZIP file, decoded on the executors.
 
 Spark's CSV reader does not open ZIP files, so the archives are listed by the ``binaryFile``
-source (one row per archive) and decoded in ``mapInPandas``: each task unpacks its own
+source (one row per archive) and decoded in ``mapInArrow``: each task unpacks its own
 archives and streams the member in chunks, so no archive passes through the driver and work
 grows with the number of files.
 """
@@ -13,6 +13,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,10 +43,15 @@ def read_zipped_csv(
     cols = list(columns)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols] + [T.StructField("source_file", T.StringType())])
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for file_path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    def text(chunk: pd.DataFrame, column: str) -> pa.Array:
+        if column not in chunk.columns:
+            return pa.nulls(len(chunk), pa.string())
+        return pa.array(chunk[column], pa.string(), from_pandas=True)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
                     name = _member(archive.namelist(), member)
                     if name is None:
                         continue
@@ -54,14 +60,10 @@ def read_zipped_csv(
                             handle, dtype=str, keep_default_na=False, na_values=[""], chunksize=CHUNK_ROWS
                         )
                         for chunk in reader:
-                            out = pd.DataFrame(
-                                {c: (chunk[c] if c in chunk.columns else None) for c in cols}, index=chunk.index
-                            )
-                            out = out.astype(object).where(out.notna(), None)
-                            out["source_file"] = file_path
-                            yield out
+                            source = pa.array([file_path.as_py()] * len(chunk), pa.string())
+                            yield pa.RecordBatch.from_arrays([*(text(chunk, c) for c in cols), source], schema.names)
 
     archives = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(path)
     )
-    return archives.select("path", "content").mapInPandas(decode, schema)
+    return archives.select("path", "content").mapInArrow(decode, schema)
