@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,25 @@ def broadcast_bounded(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_L
     return F.broadcast(df) if max_rows <= limit else df
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, files: int = 32) -> Iterator[None]:
+    """Lets each task of a partitioned write keep up to ``files`` files open at once.
+
+    By default a task writes one partition after the other and sorts its rows for that, which
+    spills when they exceed its memory. Rows of further partitions are still sorted.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(files))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that lost executors recompute
     from there rather than from the raw extract."""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from scorecard.config import SchemeConfig
 from scorecard.functions import null_token
 from scorecard.operators.submissions import scope_submissions
+from scorecard.runtime import open_partitions
 
 # Typed history schema: the twelve extract columns with the value parsed.
 HISTORY_SCHEMA = T.StructType(
@@ -32,6 +33,9 @@ HISTORY_SCHEMA = T.StructType(
 )
 HISTORY_COLUMNS = tuple(f.name for f in HISTORY_SCHEMA.fields)
 
+# Rows that a file of the history holds in memory before it writes them; a task has one open per period.
+OPEN_FILE_BYTES = 32 * 1024 * 1024
+
 # Raw extract as text: the twelve history columns plus free-text comments.
 EXTRACT_SCHEMA = T.StructType(
     [T.StructField(f.name, T.StringType()) for f in HISTORY_SCHEMA.fields]
@@ -95,17 +99,28 @@ def by_partition(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def write_periods(df: DataFrame, path: str, load: str, mode: str) -> None:
+    """Writes typed rows as one load, partitioned by period.
+
+    Every task keeps one file open for each period it meets, so rows are neither shuffled nor
+    sorted, however large the load; :func:`compact_history` joins the files of many small loads.
+    """
+    with open_partitions(df.sparkSession):
+        (
+            df.select(*HISTORY_COLUMNS)
+            .withColumn("load", F.lit(load))
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .option("parquet.block.size", OPEN_FILE_BYTES)
+            .partitionBy("ach_date", "load")
+            .parquet(path)
+        )
+
+
 def store_load(df: DataFrame, history: str, load: str) -> None:
     """Stores typed rows in the history as one load, partitioned by period; creates it when
     absent. Storing a load again replaces its own rows and no others."""
-    (
-        by_partition(df.select(*HISTORY_COLUMNS), "ach_date")
-        .withColumn("load", F.lit(load))  # after the shuffle, which need not carry it
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ach_date", "load")
-        .parquet(history)
-    )
+    write_periods(df, history, load, "overwrite")
 
 
 def append_submissions(df: DataFrame, history: str) -> None:
@@ -134,15 +149,13 @@ def refresh_after(history: DataFrame, incoming: DataFrame, cutoff: int) -> DataF
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Writes a complete new history snapshot (never in place over the one being read)."""
-    rows = by_partition(df, "ach_date").withColumn("load", F.lit("snapshot"))
-    rows.write.mode("errorifexists").partitionBy("ach_date", "load").parquet(path)
+    write_periods(df, path, "snapshot", "errorifexists")
 
 
 def store_refreshed(spark: SparkSession, history: str, incoming: DataFrame, cutoff: int, snapshot: str) -> None:
     """Writes the history as :func:`refresh_after` has it as a new snapshot.
 
-    Periods that stay are copied one by one, which takes neither a shuffle nor a sort; only the
-    incoming rows are dealt out by period.
+    Periods that stay are copied one by one; only the incoming rows are dealt out by period.
     """
     kept = read_history(spark, history).where(F.col("ach_date") <= cutoff)
     store_load(incoming.where(F.col("ach_date") > cutoff), snapshot, "snapshot")
@@ -155,7 +168,7 @@ def compact_history(spark: SparkSession, history: str, snapshot: str) -> DataFra
     """Rewrites a history (for example one appended to by many stream micro-batches, each
     leaving small files per period) as a new snapshot with right-sized files per period, and
     returns the snapshot. The old history is left in place for readers still using it."""
-    write_snapshot(read_history(spark, history), snapshot)
+    write_snapshot(by_partition(read_history(spark, history), "ach_date"), snapshot)
     return read_history(spark, snapshot)
 
 

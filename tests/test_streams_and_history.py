@@ -11,6 +11,7 @@ from scorecard.config import SchemeConfig
 from scorecard.operators.submissions import scope_submissions
 from scorecard.plans import report
 from scorecard.pipeline import Scorecard
+from scorecard.runtime import open_partitions
 from scorecard.sources import files
 from scorecard.streaming import cell_totals, intake
 from tests.conftest import assert_same_rows, data_root, rows_of_spark
@@ -92,6 +93,32 @@ def test_append_creates_then_grows_history(spark):
     assert stored.columns == list(files.HISTORY_COLUMNS)
 
 
+def test_loads_and_snapshots_are_written_without_a_shuffle(spark):
+    base, sc = tempfile.mkdtemp(prefix="history-"), spark.sparkContext
+    rows = jobs.read_history_of(spark, source())
+    sc.setJobGroup(base, "history writes")
+    try:
+        files.append_submissions(rows, f"{base}/history")
+        files.write_snapshot(rows, f"{base}/snapshot")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(base)]
+    assert stages and set(stages) == {1}
+    for name in ("history", "snapshot"):
+        assert_same_rows(rows_of_spark(files.read_history(spark, f"{base}/{name}")), rows_of_spark(rows))
+
+
+def test_more_partitions_than_open_files(spark):
+    path, name = f"{tempfile.mkdtemp(prefix='open-')}/rows", "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    rows = spark.range(0, 1000, 1, 2).withColumn("part", F.col("id") % 7)
+    with open_partitions(spark, 3):
+        rows.write.partitionBy("part").parquet(path)
+    assert spark.conf.get(name) == before
+    assert_same_rows(rows_of_spark(spark.read.parquet(path).select("id", F.col("part").cast("long"))), rows_of_spark(rows))
+
+
 def test_report_export_replaces_previous_files(spark):
     card = Scorecard.from_folder(spark, source(), materialize=True)
     out = tempfile.mkdtemp(prefix="report-")
